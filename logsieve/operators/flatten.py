@@ -111,3 +111,21 @@ def clash_report(df: DataFrame) -> list[tuple[str, list[str]]]:
         except ValueError:
             pass
     return list(name_clashes(names).items())
+
+
+def clash_frame(spark, names: list[str]):
+    """column_name (normalized, lower case) and source_names for every clash among ``names``."""
+    rows = [(k, v) for k, v in name_clashes(names).items()]
+    return spark.createDataFrame(rows, "column_name string, source_names array<string>")
+
+
+def export_attribute_names(schema) -> list[str]:
+    """Top-level attribute names a flattened export will have, before normalizing."""
+    names = [f.name for f in schema.fields]
+    if RESULTS in names:
+        element = schema[RESULTS].dataType
+        if isinstance(element, ArrayType) and isinstance(element.elementType, StructType):
+            log = element.elementType["log"].dataType if "log" in element.elementType.fieldNames() else None
+            if isinstance(log, StructType):
+                return [EVENT_TIMESTAMP] + log.fieldNames()
+    return names

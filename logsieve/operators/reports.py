@@ -247,3 +247,47 @@ def top_noisy_pods(df: DataFrame, n: int = 10) -> DataFrame:
     # The window below sees at most n rows: the limit has already been applied.
     w = Window.orderBy(F.col("log_count").desc(), F.col("k8s_pod_name").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "k8s_pod_name", "log_count")
+
+
+def stamp_report(
+    spark: SparkSession,
+    output_base: str,
+    tables: tuple[str, ...] = ("all_logs", "critical_logs", "warning_logs", "sample_logs"),
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Per existing table: distinct processed_at values and, when there is one, that value.
+
+    One aggregate per table over a single column; a run that computed its
+    enriched rows once gives one stamp everywhere.
+    """
+    frames = []
+    for name in tables:
+        path = join_path(output_base, name)
+        if not path_exists(spark, path):
+            continue
+        df = scan_table(spark, path, table_format)
+        frames.append(
+            df.agg(
+                F.lit(name).alias("table_name"),
+                F.countDistinct("processed_at").alias("distinct_stamps"),
+                F.min("processed_at").alias("processed_at"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], "table_name string, distinct_stamps bigint, processed_at timestamp")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def schema_drift_report(left: StructType, right: StructType, merged: StructType) -> list[tuple]:
+    """(column_name, left_type, right_type, merged_type, conflict) for every top-level name of either."""
+    lt = {f.name: f.dataType.simpleString() for f in left.fields}
+    rt = {f.name: f.dataType.simpleString() for f in right.fields}
+    mt = {f.name: f.dataType.simpleString() for f in merged.fields}
+    names = list(dict.fromkeys([*lt, *rt]))
+    return [
+        (n, lt.get(n), rt.get(n), mt.get(n), n in lt and n in rt and lt[n] != rt[n])
+        for n in names
+    ]

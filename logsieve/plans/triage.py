@@ -30,10 +30,10 @@ from pyspark.sql.types import StructType
 
 from logsieve.functions.rules import ALL_LOGS_TABLE, DEFAULT_RULES, TIER_NAMES, TIER_TABLES, TriageRules
 from logsieve.operators.enrich import enrich, run_instant
-from logsieve.operators.flatten import flatten_logs
+from logsieve.operators.flatten import check_name_clashes, export_attribute_names, flatten_logs
 from logsieve.operators.reports import audit_tables, preview_rows, routing_gap_report, segregation_from_counts
 from logsieve.operators.routing import route_critical
-from logsieve.sources.readers import join_path, scan_json, scan_table
+from logsieve.sources.readers import inferred_json_schema, join_path, scan_json, scan_table
 from logsieve.sources.sinks import write_table
 
 Writer = Callable[..., str]
@@ -131,7 +131,16 @@ def triage_exports(
     read_options: dict | None = None,
     **kwargs,
 ) -> TriageResult:
-    """Read JSON exports (envelope or flat, chosen once for the input) and triage them."""
+    """Read JSON exports (envelope or flat, chosen once for the input) and triage them.
+
+    Without ``schema`` the inference pass runs case-sensitively, so attribute
+    names that collide once dots become underscores (or differ only in case)
+    are reported by name before anything is read or written; the inferred
+    schema is then reused for the read.
+    """
+    if schema is None:
+        schema = inferred_json_schema(spark, source, multi_line=multi_line, options=read_options)
+        check_name_clashes(export_attribute_names(schema))
     raw = scan_json(spark, source, schema, multi_line=multi_line, options=read_options)
     return triage_frame(raw, output_base, **kwargs)
 

@@ -268,3 +268,17 @@ def message_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_template_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.log_template_mining(_logs(spark, tables_dir))
 
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB reference SQL for the report ``name``, from the ``sql`` folder beside this module."""
+    from importlib.resources import files
+
+    return files("logsieve.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the reports that have reference SQL."""
+    from importlib.resources import files
+
+    return sorted(p.name[:-4] for p in files("logsieve.plans").joinpath("sql").iterdir() if p.name.endswith(".sql"))

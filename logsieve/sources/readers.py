@@ -165,3 +165,21 @@ def scan_tier(
 def read_named_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
+
+
+def inferred_json_schema(
+    spark: SparkSession, path: str | list[str], *, multi_line: bool = True, options: dict | None = None
+) -> StructType:
+    """The schema JSON inference gives, with names compared case-sensitively.
+
+    Case-sensitive analysis keeps names such as ``Level`` and ``level`` apart,
+    so callers can report such clashes themselves instead of meeting Spark's
+    duplicate-column error.
+    """
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        return scan_json(spark, path, multi_line=multi_line, options=options).schema
+    finally:
+        spark.conf.set(key, before)

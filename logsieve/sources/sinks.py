@@ -105,3 +105,26 @@ def overlaps(a: str, b: str) -> bool:
         na = na[len(prefix):] if na.startswith(prefix) else na
         nb = nb[len(prefix):] if nb.startswith(prefix) else nb
     return na.startswith(nb) or nb.startswith(na)
+
+
+def save_mode_steps(
+    spark: SparkSession,
+    path: str,
+    steps: list[tuple[str, DataFrame]],
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Write each (mode, batch) to ``path`` in order and report every step.
+
+    Returns step (from 1), mode, outcome ('written', 'skipped' or 'error') and
+    the table's row count after the step. A failed step leaves the table as it
+    was: the checks run before any file is written.
+    """
+    out = []
+    for i, (mode, batch) in enumerate(steps, start=1):
+        try:
+            outcome = write_table(batch, path, mode, table_format)
+        except (SchemaConflictError, TableExistsError):
+            outcome = "error"
+        n = scan_table(spark, path, table_format).count() if path_exists(spark, path) else None
+        out.append((i, normalize_mode(mode), outcome, None if n is None else int(n)))
+    return spark.createDataFrame(out, "step int, mode string, outcome string, row_count bigint")
