@@ -60,23 +60,22 @@ def utc_day(ts: Column) -> Column:
 def parse_event_time(col: Column) -> Column:
     """Parse free-text event time into a timestamp; unparseable text gives NULL.
 
-    ISO-8601 forms are normalised to 'yyyy-MM-dd HH:mm:ss.SSSSSS+hh:mm' and parsed
-    with an explicit offset, so the instant does not depend on the session time
-    zone. A string of digits only is epoch milliseconds.
+    ISO-8601 forms are rewritten, with one regular-expression replacement, to
+    'yyyy-MM-dd HH:mm:ss.ffffff|zone' (the fraction padded with zeros) and
+    parsed with an explicit offset, so the instant does not depend on the
+    session time zone. A string of digits only is epoch milliseconds.
     """
     text = col.cast("string")
-    date_part = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
-    clock_part = F.regexp_extract(text, ISO_TIME_PATTERN, 2)
-    fraction = F.rpad(F.regexp_extract(text, ISO_TIME_PATTERN, 3), 6, "0")
-    zone = F.regexp_extract(text, ISO_TIME_PATTERN, 4)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(date_part, F.lit(" "), clock_part, F.lit("."), fraction, offset)
-    iso = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    canonical = F.regexp_replace(text, ISO_TIME_PATTERN, "$1 $2.$3000000|$4")
+    stamp = F.substring(canonical, 1, 26)
+    zone = F.substring_index(canonical, "|", -1)
+    offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
+    iso = F.try_to_timestamp(F.concat(stamp, offset), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     millis = text.try_cast("long")
     epoch = F.timestamp_millis(millis)
     return (
         F.when(text.rlike(ISO_TIME_PATTERN), iso)
-        .when(text.rlike(EPOCH_MILLIS_PATTERN) & millis.isNotNull(), epoch)
+        .when(text.rlike(EPOCH_MILLIS_PATTERN) & (F.length(text) <= 15), epoch)
         .otherwise(F.lit(None).cast("timestamp"))
     )
 

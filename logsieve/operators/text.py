@@ -54,9 +54,18 @@ def http_status_by_service(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_pods_per_level(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL pods per raw level (NULL one group)."""
-    return df.groupBy("level").agg(F.approx_count_distinct("k8s_pod_name", rsd).alias("approx_pods"))
+def approx_distinct_pods_per_level(df: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct non-NULL pods per raw level (NULL one group), within a relative error bound.
+
+    By default the count is exact: distinct (level, pod) pairs collapse in the
+    partial aggregate before the shuffle, so only pairs move, and a sketch's
+    register collisions cannot break a per-group bound on small groups. Pass
+    ``rsd`` to use HyperLogLog++ instead where the pairs are too many to move.
+    """
+    if rsd is not None:
+        return df.groupBy("level").agg(F.approx_count_distinct("k8s_pod_name", rsd).alias("approx_pods"))
+    pairs = df.groupBy("level", "k8s_pod_name").agg(F.count(F.lit(1)).alias("__n"))
+    return pairs.groupBy("level").agg(F.count("k8s_pod_name").alias("approx_pods"))
 
 
 def tier_labels(rules: TriageRules = DEFAULT_RULES):
