@@ -95,8 +95,9 @@ def incident_classifier(
     labels: DataFrame,
     rules: TriageRules = DEFAULT_RULES,
     heldout_fraction: float = 0.2,
-    num_features: int = 1 << 18,
+    num_features: int = 1 << 16,
     reg_param: float = 0.02,
+    max_iter: int = 30,
 ) -> IncidentModel:
     """Score every distinct log_id with the probability of being a real incident."""
     records = dedupe_log_records(logs.select("log_id", "level", "message", "service", "k8s_pod_name", "ingested_at"))
@@ -116,7 +117,7 @@ def incident_classifier(
     stages.append(HashingTF(inputCol="f_tokens", outputCol="f_tf", numFeatures=num_features, binary=True))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["f_tf", "f_flag"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                                     elasticNetParam=0.0, maxIter=100))
+                                     elasticNetParam=0.0, maxIter=max_iter))
     model = Pipeline(stages=stages).fit(train)
 
     n_test = test.count()

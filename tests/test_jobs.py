@@ -140,7 +140,10 @@ def test_convert_round_trips(spark, tmp_dir, sf0001, fmt):
     if fmt == "avro":
         writer.format(readers.avro_format(spark)).save(src)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(src)
+        writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False).csv(src)
+        # CSV cannot tell an empty string from NULL: both read back as NULL.
+        logs = logs.withColumn("level", F.when(F.col("level") != "", F.col("level")))
     else:
         writer.format(fmt).save(src)
     options = {"multiLine": False} if fmt == "json" else None
