@@ -23,8 +23,9 @@ from logsieve.operators import (
     text,
     timeline,
 )
-from logsieve.plans.convert import convert_to_table
+from logsieve.plans import convert
 from logsieve.plans.workspace import run_folder
+from logsieve.sources import readers
 from logsieve.sources.readers import join_path, read_named_table, scan_table
 from logsieve.sources.sinks import write_table
 
@@ -243,7 +244,7 @@ def cross_page_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_parquet_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log_records Parquet files copied into a new table, read back."""
     dest = join_path(run_folder(spark, "convert-parquet"), "log_table")
-    return convert_to_table(spark, join_path(tables_dir, f"{LOG_RECORDS}.parquet"), dest)
+    return convert.convert_to_table(spark, join_path(tables_dir, f"{LOG_RECORDS}.parquet"), dest)
 
 
 # -- traces, incidents and models ---------------------------------------------
@@ -282,3 +283,31 @@ def reference_sql_names() -> list[str]:
     from importlib.resources import files
 
     return sorted(p.name[:-4] for p in files("logsieve.plans").joinpath("sql").iterdir() if p.name.endswith(".sql"))
+
+
+# -- the scans and reshaping steps on their own --------------------------------
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log records read through the Parquet scan."""
+    return readers.scan_parquet(spark, join_path(tables_dir, f"{LOG_RECORDS}.parquet"))
+
+
+def explode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per results element of the envelope documents, as a struct column ``result``."""
+    return flatten.explode_results(_pages(spark, tables_dir))
+
+
+def expand_log_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploded elements with the log fields lifted to columns, names not yet normalized."""
+    pages = _pages(spark, tables_dir)
+    return flatten.expand_log_struct(flatten.explode_results(pages), flatten.export_attribute_names(pages.schema)[1:])
+
+
+def flatten_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The envelope documents flattened and normalized (the same as flatten_exports)."""
+    return flatten.flatten_logs(_pages(spark, tables_dir))
+
+
+def convert_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversion job with its default format, Parquet, on the stored log records."""
+    return convert_parquet_to_table(spark, tables_dir)

@@ -57,3 +57,24 @@ def test_tier_predicates_reach_the_stored_table_scan(spark, tmp_dir, sf0001):
         assert "In(level" in pushed, pushed
     sample = plan(stored.filter(DEFAULT_RULES.sample_tier())).split("PushedFilters: ")[1].split(", ReadSchema")[0]
     assert "has_critical_pattern" in sample
+
+
+def test_flatten_to_tier_filter_needs_no_exchange(spark, sf001):
+    from logsieve.operators import enrich, flatten, routing
+
+    pages = spark.read.parquet(f"{sf001}/export_pages.parquet")
+    enriched = enrich.enrich(flatten.flatten_logs(pages))
+    for route in (routing.route_critical, routing.route_warning, routing.route_sample):
+        p = plan(route(enriched))
+        assert "Exchange" not in p and "EvalPython" not in p
+        assert "WholeStageCodegen" in p or "*(" in p
+
+
+def test_preview_order_is_independent_of_partitioning(spark, sf001):
+    from logsieve.operators import reports
+
+    logs = spark.read.parquet(f"{sf001}/log_records.parquet")
+    one = [tuple(r) for r in reports.preview_rows(logs, n=5, order_by="log_id").collect()]
+    many = [tuple(r) for r in reports.preview_rows(logs.repartition(7), n=5, order_by="log_id").collect()]
+    assert one == many
+    assert "TakeOrderedAndProject" in plan(reports.preview_rows(logs, n=5, order_by="log_id"))
