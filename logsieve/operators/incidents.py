@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsieve.functions.rules import DEFAULT_RULES, TriageRules
 from logsieve.operators.routing import route_critical
 from logsieve.operators.reports import tier_count_columns
+from logsieve.operators.joins import join_checked
 
 _MICROS = 1_000_000
 
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        spread = und.join(labels.withColumnRenamed("node", "src"), "src").select(
+        spread = join_checked(und, labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("cand")
         )
         new = (
@@ -108,9 +109,10 @@ def trace_incident_groups(
     labels = connected_components(edges)
 
     own = F.coalesce(F.col("__pod_node"), F.col("__trace_node"), F.concat(F.lit("R:"), F.col("__row").cast("string")))
-    tagged = rows.withColumn("__node", own).join(
-        labels.withColumnRenamed("node", "__node"), "__node", "left"
-    ).withColumn("incident_id", F.coalesce(F.col("label"), F.col("__node")))
+    # One label row per graph node: broadcast when the node count allows, so a
+    # node shared by many rows (a busy pod session) does not skew a shuffle join.
+    tagged = join_checked(rows.withColumn("__node", own), labels.withColumnRenamed("node", "__node"), "__node", "left")
+    tagged = tagged.withColumn("incident_id", F.coalesce(F.col("label"), F.col("__node")))
     return tagged.groupBy("incident_id").agg(
         F.count(F.lit(1)).alias("log_count"),
         F.countDistinct("k8s_pod_name").alias("pod_count"),

@@ -1,0 +1,23 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Joins against a side of at most this many rows broadcast it; larger sides shuffle.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_checked(
+    big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join, broadcasting ``small`` only after counting that it holds at most ``max_rows`` rows.
+
+    Beyond the limit the join is left to the planner (a shuffle join, with
+    adaptive execution splitting skewed partitions). ``small`` should be cheap
+    to count twice or already materialised.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)

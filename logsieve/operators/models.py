@@ -26,20 +26,9 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.columns import message_template
 from logsieve.functions.rules import DEFAULT_RULES, TriageRules, ascii_lower
+from logsieve.operators.joins import join_checked
 from logsieve.operators.quality import dedupe_log_records
 
-# Joins against a side of at most this many rows broadcast it; larger sides shuffle.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting that it is within ``max_rows``."""
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
-
-
 # -- incident classifier ------------------------------------------------------
 
 @dataclass

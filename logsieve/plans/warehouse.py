@@ -9,6 +9,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.functions.rules import DEFAULT_RULES
@@ -29,6 +31,8 @@ from logsieve.sources import readers
 from logsieve.sources.readers import join_path, read_named_table, scan_table
 from logsieve.sources.sinks import write_table
 
+log = logging.getLogger(__name__)
+
 LOG_RECORDS = "log_records"
 EXPORT_PAGES = "export_pages"
 TRIAGE_LABELS = "triage_labels"
@@ -258,8 +262,14 @@ def trace_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident likelihood per distinct log_id; the held-out AUC is logged."""
     labels = read_named_table(spark, tables_dir, TRIAGE_LABELS)
-    return models.incident_classifier(_logs(spark, tables_dir), labels).scores
+    model = models.incident_classifier(_logs(spark, tables_dir), labels)
+    log.info(
+        "incident classifier: held-out AUC %s (keyword flag %s) on %d held-out ids, %d training ids",
+        model.heldout_auc, model.keyword_auc, model.heldout_count, model.train_count,
+    )
+    return model.scores
 
 
 def message_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
