@@ -191,3 +191,32 @@ def test_heldout_split_is_the_last_fifth_in_binary_order(spark):
 def test_warehouse_classifier_scores_every_id(spark, sf0001):
     scores = warehouse.incident_classifier(spark, sf0001)
     assert scores.count() == spark.read.parquet(f"{sf0001}/log_records.parquet").select("log_id").distinct().count()
+
+
+def test_template_counts_match_a_python_count(spark, sf001, logs):
+    rows = logs.select("message", "service").collect()
+    want_rows = defaultdict(int)
+    want_services = defaultdict(set)
+    for r in rows:
+        if r["message"] is None:
+            continue
+        t = _mask(r["message"])
+        want_rows[t] += 1
+        if r["service"] is not None:
+            want_services[t].add(r["service"])
+    got = {r["template"]: (r["log_count"], r["service_count"]) for r in warehouse.message_template_counts(spark, sf001).collect()}
+    assert got == {t: (n, len(want_services[t])) for t, n in want_rows.items()}
+
+
+def test_processing_metadata_is_one_instant_for_every_row(spark, sf001, logs):
+    import datetime as dt
+
+    from logsieve.operators import enrich
+
+    t = dt.datetime(2026, 11, 9, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-3)))
+    out = enrich.add_processing_metadata(logs, t)
+    stamps = out.select("processed_at", "processing_date").distinct().collect()
+    assert len(stamps) == 1
+    assert stamps[0]["processing_date"] == dt.date(2026, 11, 10)
+    assert out.count() == logs.count()
+    assert warehouse.add_processing_metadata(spark, sf001).select("processed_at").distinct().count() == 1

@@ -72,14 +72,28 @@ def test_replayed_micro_batch_adds_nothing(spark, tmp_dir):
     assert spark.read.parquet(os.path.join(out, "all_logs")).count() == 3
 
 
-def test_windowed_counts_and_sessions(spark, tmp_dir):
+def test_windowed_counts_and_sessions_are_exact_without_late_rows(spark, tmp_dir):
     src = os.path.join(tmp_dir, "in")
-    arrive(src, 0, [dict(r, level="ERROR") for r in batch(0)])
-    arrive(src, 1, [dict(r, level="ERROR") for r in batch(2)])
+    # Made-up critical rows, two files in event-time order, none later than the watermark.
+    first = [dict(FLAT[0], log_id=f"a{i}", level="ERROR", service="svc", k8s_pod_name="pod-1",
+                  time=f"2026-11-02T00:0{i}:00Z", ingested_at=f"2026-11-02T00:0{i}:01.000000Z") for i in range(4)]
+    second = [dict(FLAT[0], log_id=f"b{i}", level="ERROR", service="svc", k8s_pod_name="pod-1",
+                   time=f"2026-11-02T00:{20 + i}:00Z", ingested_at=f"2026-11-02T00:{20 + i}:01.000000Z")
+              for i in range(3)]
+    arrive(src, 0, first)
+    arrive(src, 1, second)
+    # A third file moves the watermark past every window above, so all of them are emitted.
+    arrive(src, 2, [dict(FLAT[1], log_id="c0", level="ERROR", service="svc", k8s_pod_name="pod-2",
+                         time="2026-11-02T02:00:00Z", ingested_at="2026-11-02T02:00:01.000000Z")])
+    arrive(src, 3, [dict(FLAT[1], log_id="c1", level="INFO", message="ok", service="svc", k8s_pod_name="pod-2",
+                         time="2026-11-02T03:00:00Z", ingested_at="2026-11-02T03:00:01.000000Z")])
     w = jobs.streaming_windowed_critical_counts(spark, src, os.path.join(tmp_dir, "w"), os.path.join(tmp_dir, "ckw"),
                                                 FLAT_RECORD_TIMED_SCHEMA)
-    assert sum(r["critical_count"] for r in w.collect()) <= 6
+    got = sorted((r["window_start"].minute, r["critical_count"]) for r in w.collect() if r["window_start"].hour == 0)
+    assert got == [(0, 4), (20, 3)]
     s = jobs.streaming_pod_error_sessions(spark, src, os.path.join(tmp_dir, "s"), os.path.join(tmp_dir, "cks"),
                                           FLAT_RECORD_TIMED_SCHEMA)
+    sessions = sorted((r["k8s_pod_name"], r["log_count"]) for r in s.collect())
+    assert ("pod-1", 4) in sessions and ("pod-1", 3) in sessions
     for r in s.collect():
         assert r["session_start"] <= r["last_event_ts"] < r["session_end"]
