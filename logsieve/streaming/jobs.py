@@ -54,10 +54,17 @@ def read_export_stream(
     return reader.options(**opts).load(source)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
-    q = writer.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q
+def _run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True):
+    """Start the query; by default process what has arrived and stop.
+
+    ``trigger`` takes DataStreamWriter.trigger keywords (for example
+    ``{"processingTime": "1 minute"}`` to keep running); with ``wait=False``
+    the running StreamingQuery is returned instead of waiting for it.
+    """
+    q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     query = q.start()
+    if not wait:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -109,15 +116,17 @@ def streaming_triage(
     file_format: str = "json",
     max_files_per_trigger: int | None = 1,
     table_format: str = "parquet",
-) -> None:
-    """Triage every file that has arrived in ``source``, then stop (restartable)."""
+    trigger: dict | None = None,
+    wait: bool = True,
+) -> object:
+    """Triage every file that has arrived in ``source``, then stop (restartable); see ``_run`` for triggers."""
     stream = read_export_stream(spark, source, schema, file_format=file_format,
                                 max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         triage_micro_batch(batch, batch_id, output_base, rules=rules, table_format=table_format)
 
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 
 
 def streaming_tier_counts(
@@ -130,6 +139,8 @@ def streaming_tier_counts(
     rules: TriageRules = DEFAULT_RULES,
     file_format: str = "json",
     max_files_per_trigger: int | None = 1,
+    trigger: dict | None = None,
+    wait: bool = True,
 ) -> DataFrame:
     """Running total and tier counts kept in the state store; the latest totals are written to ``output``."""
     stream = read_export_stream(spark, source, schema, file_format=file_format,
@@ -143,8 +154,8 @@ def streaming_tier_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), output, "overwrite")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint)
-    return scan_table(spark, output).drop("batch_id")
+    query = _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, trigger, wait)
+    return scan_table(spark, output).drop("batch_id") if wait else query
 
 
 def streaming_dedupe_log_id(
@@ -156,13 +167,16 @@ def streaming_dedupe_log_id(
     *,
     file_format: str = "json",
     max_files_per_trigger: int | None = 1,
+    trigger: dict | None = None,
+    wait: bool = True,
 ) -> DataFrame:
     """Pass on each log_id's first arrival only; seen ids survive restarts in the state store."""
     stream = read_export_stream(spark, source, schema, file_format=file_format,
                                 max_files_per_trigger=max_files_per_trigger)
     first = stream.select("log_id", "ingested_at", "level", "message").dropDuplicates(["log_id"])
-    _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.parquet(output)
+    query = _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint,
+                 trigger, wait)
+    return spark.read.parquet(output) if wait else query
 
 
 def streaming_windowed_critical_counts(
@@ -177,6 +191,8 @@ def streaming_windowed_critical_counts(
     watermark: str = "10 minutes",
     file_format: str = "json",
     max_files_per_trigger: int | None = 1,
+    trigger: dict | None = None,
+    wait: bool = True,
 ) -> DataFrame:
     """Critical-tier rows per service and event-time window; rows later than the watermark are dropped."""
     stream = read_export_stream(spark, source, schema, file_format=file_format,
@@ -189,8 +205,9 @@ def streaming_windowed_critical_counts(
         .agg(F.count(F.lit(1)).alias("critical_count"))
         .select("service", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "critical_count")
     )
-    _run(counts.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.parquet(output)
+    query = _run(counts.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint,
+                 trigger, wait)
+    return spark.read.parquet(output) if wait else query
 
 
 def streaming_pod_error_sessions(
@@ -205,6 +222,8 @@ def streaming_pod_error_sessions(
     watermark: str = "10 minutes",
     file_format: str = "json",
     max_files_per_trigger: int | None = 1,
+    trigger: dict | None = None,
+    wait: bool = True,
 ) -> DataFrame:
     """Each pod's critical-tier rows grouped into event-time sessions closed by ``gap`` of silence."""
     stream = read_export_stream(spark, source, schema, file_format=file_format,
@@ -225,5 +244,6 @@ def streaming_pod_error_sessions(
             "log_count",
         )
     )
-    _run(sessions.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.parquet(output)
+    query = _run(sessions.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint,
+                 trigger, wait)
+    return spark.read.parquet(output) if wait else query
