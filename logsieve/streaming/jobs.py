@@ -158,6 +158,32 @@ def streaming_tier_counts(
     return scan_table(spark, output).drop("batch_id") if wait else query
 
 
+def _first_arrival(key, frames, state):
+    """Keyed state step: the earliest-ingested row of an id's first batch; nothing once the id was seen.
+
+    The id's rows come in Arrow-sized chunks; only the best row so far is
+    held, so a hot id costs one chunk of memory, not all of its rows.
+    """
+    import pandas as pd
+
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    best = None
+    for chunk in frames:
+        if chunk.empty:
+            continue
+        times = chunk["ingested_at"]
+        row = chunk.iloc[[0]] if times.isna().all() else chunk.loc[[times.idxmin()]]
+        so_far = None if best is None else best["ingested_at"].iloc[0]
+        if so_far is None or pd.isna(so_far) or row["ingested_at"].iloc[0] < so_far:
+            best = row
+    if best is not None:
+        state.update((True,))
+        yield best
+
+
 def streaming_dedupe_log_id(
     spark: SparkSession,
     source: str,
@@ -170,10 +196,25 @@ def streaming_dedupe_log_id(
     trigger: dict | None = None,
     wait: bool = True,
 ) -> DataFrame:
-    """Pass on each log_id's first arrival only; seen ids survive restarts in the state store."""
+    """Pass on each log_id once, from the micro-batch in which it first arrives.
+
+    Within that batch the row with the smallest ``ingested_at`` is kept; the
+    seen flag lives in the keyed state store, so ids stay seen across restarts
+    and a replayed batch emits nothing twice (the file sink is exactly-once).
+    Only ids are shuffled to the state operator's partitions, and each id's
+    rows of one batch are handled together, so a hot id never collects more
+    than its own batch's rows.
+    """
     stream = read_export_stream(spark, source, schema, file_format=file_format,
                                 max_files_per_trigger=max_files_per_trigger)
-    first = stream.select("log_id", "ingested_at", "level", "message").dropDuplicates(["log_id"])
+    cols = stream.select("log_id", "ingested_at", "level", "message").filter(F.col("log_id").isNotNull())
+    first = cols.groupBy("log_id").applyInPandasWithState(
+        _first_arrival,
+        outputStructType="log_id string, ingested_at timestamp, level string, message string",
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
     query = _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint,
                  trigger, wait)
     return spark.read.parquet(output) if wait else query
