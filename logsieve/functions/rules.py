@@ -60,6 +60,11 @@ def ascii_lower(col: Column) -> Column:
     return F.translate(col, _ASCII_UPPER, _ASCII_LOWER)
 
 
+def ascii_upper(col: Column) -> Column:
+    """Upper-case ASCII letters only; every other character is left as it is."""
+    return F.translate(col, _ASCII_LOWER, _ASCII_UPPER)
+
+
 @dataclass(frozen=True)
 class TriageRules:
     """Level lists, keywords and column names that define the three tiers."""

@@ -14,7 +14,7 @@ _MICROS = 1_000_000
 
 
 def trace_error_fanout(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
-    """Per trace with a critical-tier row: rows, critical rows, services and pods touched, time span."""
+    """Per trace with a critical-tier row: all its rows, its critical rows and the distinct services touched."""
     traced = df.filter(F.col("trace_id").isNotNull())
     crit = tier_count_columns(traced, rules)["critical_count"]
     return (
@@ -23,8 +23,6 @@ def trace_error_fanout(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> Dat
             F.count(F.lit(1)).alias("log_count"),
             crit.alias("critical_count"),
             F.countDistinct("service").alias("service_count"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
         )
         .filter(F.col("critical_count") > 0)
     )
@@ -71,21 +69,27 @@ def trace_incident_groups(
 ) -> DataFrame:
     """Incidents: critical-tier rows linked by a shared trace id or the same pod within a minute, transitively.
 
-    Same-pod linking within the gap is transitive along time, so a pod's rows
-    first collapse to gap sessions (fixed buckets of the gap width, chained in
-    a window over bucket summaries). Sessions and traces then become the
-    nodes of a small graph, whose connected components are the incidents.
-    Rows with neither a pod nor a trace id are incidents of their own.
+    Nodes are the distinct critical-tier rows with a log_id. Same-pod linking
+    within the gap is transitive along time, so a pod's rows first collapse
+    to gap sessions (fixed buckets of the gap width, chained in a window over
+    bucket summaries, so a busy pod never becomes one sorted group). Sessions
+    and traces then become the nodes of a small graph, whose connected
+    components are the incidents. Returned: one row per incident of two or
+    more rows: group_id (its smallest log_id), node_count, pod_count,
+    first_ingested_at, last_ingested_at.
     """
     gap = pod_gap_seconds * _MICROS
-    crit = route_critical(df, rules).select(
-        "log_id", "k8s_pod_name", "service", "trace_id", F.col(ts_column).alias("__ts")
+    crit = (
+        route_critical(df.distinct(), rules)
+        .filter(F.col("log_id").isNotNull())
+        .select("log_id", "k8s_pod_name", "trace_id", F.col(ts_column).alias("__ts"))
     )
     crit = crit.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
     micros = F.unix_micros(F.col("__ts"))
-    with_bucket = crit.withColumn("__bucket", F.when(F.col("k8s_pod_name").isNotNull(), F.call_function("div", micros, F.lit(gap))))
+    pod_linkable = F.col("k8s_pod_name").isNotNull() & F.col("__ts").isNotNull()
+    with_bucket = crit.withColumn("__bucket", F.when(pod_linkable, F.call_function("div", micros, F.lit(gap))))
 
-    buckets = with_bucket.filter(F.col("k8s_pod_name").isNotNull()).groupBy("k8s_pod_name", "__bucket").agg(
+    buckets = with_bucket.filter(pod_linkable).groupBy("k8s_pod_name", "__bucket").agg(
         F.min(micros).alias("__first"), F.max(micros).alias("__last")
     )
     w = Window.partitionBy("k8s_pod_name").orderBy("__bucket")
@@ -97,7 +101,7 @@ def trace_incident_groups(
 
     rows = with_bucket.join(sessions, ["k8s_pod_name", "__bucket"], "left")
     pod_node = F.when(
-        F.col("k8s_pod_name").isNotNull(),
+        pod_linkable,
         F.concat(F.lit("P:"), F.col("k8s_pod_name"), F.lit("@"), F.col("__session_bucket").cast("string")),
     )
     trace_node = F.when(F.col("trace_id").isNotNull(), F.concat(F.lit("T:"), F.col("trace_id")))
@@ -112,12 +116,16 @@ def trace_incident_groups(
     # One label row per graph node: broadcast when the node count allows, so a
     # node shared by many rows (a busy pod session) does not skew a shuffle join.
     tagged = join_checked(rows.withColumn("__node", own), labels.withColumnRenamed("node", "__node"), "__node", "left")
-    tagged = tagged.withColumn("incident_id", F.coalesce(F.col("label"), F.col("__node")))
-    return tagged.groupBy("incident_id").agg(
-        F.count(F.lit(1)).alias("log_count"),
-        F.countDistinct("k8s_pod_name").alias("pod_count"),
-        F.countDistinct("service").alias("service_count"),
-        F.countDistinct("trace_id").alias("trace_count"),
-        F.min("__ts").alias("first_ingested_at"),
-        F.max("__ts").alias("last_ingested_at"),
+    tagged = tagged.withColumn("__group", F.coalesce(F.col("label"), F.col("__node")))
+    return (
+        tagged.groupBy("__group")
+        .agg(
+            F.min("log_id").alias("group_id"),
+            F.count(F.lit(1)).alias("node_count"),
+            F.countDistinct("k8s_pod_name").alias("pod_count"),
+            F.min("__ts").alias("first_ingested_at"),
+            F.max("__ts").alias("last_ingested_at"),
+        )
+        .filter(F.col("node_count") >= 2)
+        .drop("__group")
     )

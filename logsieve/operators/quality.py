@@ -56,38 +56,46 @@ def duplicate_log_report(df: DataFrame, key: str = "log_id", order_column: str =
 
 
 def validity_rules(rules: TriageRules = DEFAULT_RULES) -> dict[str, Column]:
-    """Rule name to a predicate that is true when a row breaks the rule."""
+    """Row-local rule name to a predicate that is true when a row breaks the rule."""
     level = F.col(rules.level_column).cast("string")
     message = F.col(rules.message_column)
     listed = rules.is_critical_level() | rules.is_warning_level() | rules.is_sample_level()
     return {
-        "message_null": message.isNull(),
-        "message_blank": message.isNotNull() & (F.length(F.regexp_replace(message, r"\s", "")) == 0),
-        "level_null_or_empty": level.isNull() | (level == ""),
+        "level_null": level.isNull() | (level == ""),
         "level_unlisted": level.isNotNull() & (level != "") & ~F.coalesce(listed, F.lit(False)),
+        "message_null": message.isNull(),
+        "message_empty": message == "",
         "time_unparseable": parse_event_time(F.col("time")).isNull(),
         "pod_null": F.col("k8s_pod_name").isNull(),
-        "ingested_before_event": F.unix_micros(F.col("ingested_at")) < F.unix_micros(parse_event_time(F.col("time"))),
     }
 
 
-def validate_log_records(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
-    """Rows breaking each validity rule, in one pass: rule, violations, total_logs."""
+def validate_log_records(df: DataFrame, rules: TriageRules = DEFAULT_RULES, key: str = "log_id") -> DataFrame:
+    """Rows breaking each validity rule: rule, log_count; every rule listed, zero included.
+
+    The row-local rules and the repeated-id rule (a row whose id occurs on
+    another row) share one aggregation: rows first group by id, which
+    partially aggregates map-side so a hot id is combined before the shuffle,
+    and the per-id counts then fold into one row of totals.
+    """
     checks = validity_rules(rules)
-    counts = df.agg(
-        F.count(F.lit(1)).alias("total_logs"),
+    per_id = df.groupBy(F.col(key).alias("__id")).agg(
+        F.count(F.lit(1)).alias("__rows"),
         *(F.count_if(F.coalesce(p, F.lit(False))).alias(f"r{i}") for i, p in enumerate(checks.values())),
     )
-    return counts.select(
+    repeated = F.when(F.col("__id").isNotNull() & (F.col("__rows") > 1), F.col("__rows")).otherwise(F.lit(0))
+    totals = per_id.agg(
+        *(F.sum(f"r{i}").alias(f"r{i}") for i in range(len(checks))),
+        F.sum(repeated).alias("repeated"),
+    )
+    names = [*checks, "repeated_id"]
+    values = [*(F.col(f"r{i}") for i in range(len(checks))), F.col("repeated")]
+    return totals.select(
         F.inline(
             F.array(
                 *(
-                    F.struct(
-                        F.lit(name).alias("rule"),
-                        F.col(f"r{i}").cast("long").alias("violations"),
-                        F.col("total_logs").cast("long").alias("total_logs"),
-                    )
-                    for i, name in enumerate(checks)
+                    F.struct(F.lit(name).alias("rule"), F.coalesce(v, F.lit(0)).cast("long").alias("log_count"))
+                    for name, v in zip(names, values)
                 )
             )
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from logsieve.functions.columns import rounded_percent, truncate_cell
-from logsieve.functions.rules import ALARM_KEYWORDS, DEFAULT_RULES, TIER_NAMES, TriageRules, ascii_lower
+from logsieve.functions.rules import ALARM_KEYWORDS, DEFAULT_RULES, TIER_NAMES, TriageRules, ascii_lower, ascii_upper
 from logsieve.sources.readers import join_path, scan_table
 from logsieve.sources.sinks import path_exists
 
@@ -210,22 +210,27 @@ def keyword_hit_counts(df: DataFrame, keywords: tuple[str, ...] = ALARM_KEYWORDS
 
 
 def unknown_level_spellings(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
-    """Level values in no list, with the list each would match once trimmed and upper-cased."""
+    """Level values in no list, with the list each would match once trimmed and ASCII upper-cased.
+
+    Matching stays exact, so a value that differs from a listed spelling by
+    case, white space or a look-alike character is counted here; near_list
+    tells which list a fix of trimming and upper-casing would route it to.
+    """
     level = F.col(rules.level_column).cast("string")
     listed = rules.is_critical_level() | rules.is_warning_level() | rules.is_sample_level()
     unknown = df.filter(F.coalesce(listed, F.lit(False)) == F.lit(False))
     dist = unknown.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("log_count"))
-    normalized = F.upper(F.regexp_replace(F.col("level"), r"^\s+|\s+$", ""))
+    normalized = ascii_upper(F.regexp_replace(F.col("level"), r"^\s+|\s+$", ""))
 
     def upper_set(levels: tuple[str, ...]) -> list[str]:
         return sorted({v.upper() for v in levels})
 
-    would = (
+    near = (
         F.when(normalized.isin(*upper_set(rules.critical_levels)), F.lit("critical"))
         .when(normalized.isin(*upper_set(rules.warning_levels)), F.lit("warning"))
         .when(normalized.isin(*upper_set(rules.sample_levels)), F.lit("sample"))
     )
-    return dist.select("level", "log_count", normalized.alias("normalized_level"), would.alias("would_match"))
+    return dist.select("level", "log_count", near.alias("near_list"))
 
 
 def long_message_report(df: DataFrame, width: int = 80) -> DataFrame:

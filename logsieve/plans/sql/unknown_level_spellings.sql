@@ -15,9 +15,13 @@ WITH flagged AS (
 ), u AS (
     SELECT level, count(*) AS log_count FROM flagged
     WHERE NOT coalesce(crit_level OR warn_level OR samp_level, false) GROUP BY level
-), n AS (SELECT level, log_count, upper(regexp_replace(level, '^\s+|\s+$', '', 'g')) AS normalized_level FROM u)
-SELECT level, log_count, normalized_level,
+ ), n AS (
+    SELECT level, log_count,
+        translate(regexp_replace(level, '^\s+|\s+$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS normalized_level
+    FROM u
+)
+SELECT level, log_count,
     CASE WHEN normalized_level IN ('CRITICAL', 'ERROR', 'FATAL', 'SEVERE') THEN 'critical'
          WHEN normalized_level IN ('WARN', 'WARNING') THEN 'warning'
-         WHEN normalized_level IN ('DEBUG', 'INFO', 'TRACE') THEN 'sample' END AS would_match
+         WHEN normalized_level IN ('DEBUG', 'INFO', 'TRACE') THEN 'sample' END AS near_list
 FROM n

@@ -22,20 +22,20 @@ WITH flagged AS (
         WHEN regexp_matches(time, '^\d+$') AND length(time) <= 15 THEN epoch_ms(try_cast(time AS BIGINT)) AT TIME ZONE 'UTC'
     END AS event_ts FROM flagged
 ), c AS (
-    SELECT count(*) AS total,
-        count(*) FILTER (WHERE message IS NULL) AS r0,
-        count(*) FILTER (WHERE message IS NOT NULL AND length(regexp_replace(message, '\s', '', 'g')) = 0) AS r1,
-        count(*) FILTER (WHERE level IS NULL OR level = '') AS r2,
-        count(*) FILTER (WHERE level IS NOT NULL AND level <> '' AND NOT coalesce(crit_level OR warn_level OR samp_level, false)) AS r3,
+    SELECT
+        count(*) FILTER (WHERE level IS NULL OR level = '') AS r0,
+        count(*) FILTER (WHERE level IS NOT NULL AND level <> '' AND NOT coalesce(crit_level OR warn_level OR samp_level, false)) AS r1,
+        count(*) FILTER (WHERE message IS NULL) AS r2,
+        count(*) FILTER (WHERE message = '') AS r3,
         count(*) FILTER (WHERE event_ts IS NULL) AS r4,
         count(*) FILTER (WHERE k8s_pod_name IS NULL) AS r5,
-        count(*) FILTER (WHERE epoch_us(ingested_at) < epoch_us(event_ts)) AS r6
+        (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM log_records WHERE log_id IS NOT NULL GROUP BY log_id HAVING count(*) > 1)) AS r6
     FROM v
 )
-SELECT 'message_null' AS rule, r0 AS violations, total AS total_logs FROM c
-UNION ALL SELECT 'message_blank', r1, total FROM c
-UNION ALL SELECT 'level_null_or_empty', r2, total FROM c
-UNION ALL SELECT 'level_unlisted', r3, total FROM c
-UNION ALL SELECT 'time_unparseable', r4, total FROM c
-UNION ALL SELECT 'pod_null', r5, total FROM c
-UNION ALL SELECT 'ingested_before_event', r6, total FROM c
+SELECT 'level_null' AS rule, r0 AS log_count FROM c
+UNION ALL SELECT 'level_unlisted', r1 FROM c
+UNION ALL SELECT 'message_null', r2 FROM c
+UNION ALL SELECT 'message_empty', r3 FROM c
+UNION ALL SELECT 'time_unparseable', r4 FROM c
+UNION ALL SELECT 'pod_null', r5 FROM c
+UNION ALL SELECT 'repeated_id', r6 FROM c

@@ -99,10 +99,8 @@ def tier_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrouted_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows in no tier, with the columns a reader needs to see why."""
-    return routing.unrouted_logs(_logs(spark, tables_dir)).select(
-        "log_id", "level", "message", "service", "k8s_pod_name", "ingested_at"
-    )
+    """Rows in no tier, with the two columns that decide routing: level and message."""
+    return routing.unrouted_logs(_logs(spark, tables_dir)).select("log_id", "level", "message")
 
 
 # -- counts and summaries -----------------------------------------------------

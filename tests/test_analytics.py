@@ -62,7 +62,8 @@ def test_gap_sessions_handle_gaps_exactly_at_the_limit(spark):
 
 
 def test_incident_groups_match_union_find(logs):
-    rows = critical_rows(logs)
+    crit = DEFAULT_RULES.critical_tier(DEFAULT_RULES.keyword_flag())
+    rows = logs.distinct().filter(crit & F.col("log_id").isNotNull()).collect()
     parent = list(range(len(rows)))
 
     def find(i):
@@ -91,11 +92,21 @@ def test_incident_groups_match_union_find(logs):
         for a, b in zip(ids, ids[1:]):
             if (rows[b]["ingested_at"] - rows[a]["ingested_at"]).total_seconds() <= 60:
                 union(a, b)
-    sizes = defaultdict(int)
+    members = defaultdict(list)
     for i in range(len(rows)):
-        sizes[find(i)] += 1
-    want = sorted(sizes.values())
-    got = sorted(r["log_count"] for r in incidents.trace_incident_groups(logs).collect())
+        members[find(i)].append(rows[i])
+    want = sorted(
+        (
+            min(r["log_id"] for r in g),
+            len(g),
+            len({r["k8s_pod_name"] for r in g} - {None}),
+            min(r["ingested_at"] for r in g),
+            max(r["ingested_at"] for r in g),
+        )
+        for g in members.values()
+        if len(g) >= 2
+    )
+    got = sorted(tuple(r) for r in incidents.trace_incident_groups(logs).collect())
     assert got == want
 
 
