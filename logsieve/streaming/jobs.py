@@ -159,29 +159,39 @@ def streaming_tier_counts(
 
 
 def _first_arrival(key, frames, state):
-    """Keyed state step: the earliest-ingested row of an id's first batch; nothing once the id was seen.
-
-    The id's rows come in Arrow-sized chunks; only the best row so far is
-    held, so a hot id costs one chunk of memory, not all of its rows.
+    """Keyed state step: pass on an id's earliest-ingested row the first time the id arrives.
+
+    The state holds the ingested_at (epoch microseconds) of the row passed
+    on. Later rows of the id are dropped, unless a later file brings a copy
+    ingested earlier than that row: the earlier copy is then passed on as a
+    correction, so the id's first arrival stays the one that reached the
+    pipeline first. The id's rows come in Arrow-sized chunks and only the
+    best row so far is held, so a hot id costs one chunk of memory, not all
+    of its rows.
     """
     import pandas as pd
 
-    if state.exists:
-        for _ in frames:
-            pass
-        return
+    def micros(value):
+        return None if pd.isna(value) else int(pd.Timestamp(value).value // 1000)
+
     best = None
+    best_micros = None
     for chunk in frames:
         if chunk.empty:
             continue
         times = chunk["ingested_at"]
         row = chunk.iloc[[0]] if times.isna().all() else chunk.loc[[times.idxmin()]]
-        so_far = None if best is None else best["ingested_at"].iloc[0]
-        if so_far is None or pd.isna(so_far) or row["ingested_at"].iloc[0] < so_far:
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield best
+        row_micros = micros(row["ingested_at"].iloc[0])
+        if best is None or (row_micros is not None and (best_micros is None or row_micros < best_micros)):
+            best, best_micros = row, row_micros
+    if best is None:
+        return
+    if state.exists:
+        (seen_micros,) = state.get
+        if best_micros is None or (seen_micros is not None and best_micros >= seen_micros):
+            return
+    state.update((best_micros,))
+    yield best
 
 
 def streaming_dedupe_log_id(
@@ -196,14 +206,18 @@ def streaming_dedupe_log_id(
     trigger: dict | None = None,
     wait: bool = True,
 ) -> DataFrame:
-    """Pass on each log_id once, from the micro-batch in which it first arrives.
-
-    Within that batch the row with the smallest ``ingested_at`` is kept; the
-    seen flag lives in the keyed state store, so ids stay seen across restarts
-    and a replayed batch emits nothing twice (the file sink is exactly-once).
-    Only ids are shuffled to the state operator's partitions, and each id's
-    rows of one batch are handled together, so a hot id never collects more
-    than its own batch's rows.
+    """Pass on each log_id once, at its first arrival, as the earliest-ingested of its rows.
+
+    Within the micro-batch in which an id first arrives, the row with the
+    smallest ``ingested_at`` is passed on. The keyed state store remembers
+    each id's passed-on ingested_at, so ids stay seen across restarts and a
+    replayed batch emits nothing twice (the file sink is exactly-once).
+    Only a copy ingested earlier than the one passed on, arriving in a later
+    file, is passed on again as a correction; reading the output keeps the
+    earliest row per id, so the stored result is one row per id. Only ids
+    are shuffled to the state operator's partitions, and each id's rows of
+    one batch are handled together, so a hot id never collects more than
+    its own batch's rows.
     """
     stream = read_export_stream(spark, source, schema, file_format=file_format,
                                 max_files_per_trigger=max_files_per_trigger)
@@ -211,13 +225,21 @@ def streaming_dedupe_log_id(
     first = cols.groupBy("log_id").applyInPandasWithState(
         _first_arrival,
         outputStructType="log_id string, ingested_at timestamp, level string, message string",
-        stateStructType="seen boolean",
+        stateStructType="ingested_micros long",
         outputMode="append",
         timeoutConf="NoTimeout",
     )
     query = _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint,
                  trigger, wait)
-    return spark.read.parquet(output) if wait else query
+    return earliest_per_id(spark.read.parquet(output)) if wait else query
+
+
+def earliest_per_id(passed_on: DataFrame, key: str = "log_id") -> DataFrame:
+    """One row per id from the dedupe output: the earliest-ingested of its passed-on rows."""
+    best = F.min(F.struct(F.col("ingested_at").isNull().alias("__late"), "ingested_at", "level", "message"))
+    return passed_on.groupBy(key).agg(best.alias("__b")).select(
+        key, "__b.ingested_at", "__b.level", "__b.message"
+    )
 
 
 def streaming_windowed_critical_counts(

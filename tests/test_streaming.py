@@ -49,6 +49,21 @@ def test_dedupe_keeps_first_arrival_across_restarts(spark, tmp_dir):
     assert rows["id-0-0"]["level"] == "WARN"
 
 
+def test_dedupe_takes_an_earlier_ingested_copy_from_a_later_file(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    arrive(src, 0, batch(5))
+    out, ck = os.path.join(tmp_dir, "first"), os.path.join(tmp_dir, "ck")
+    jobs.streaming_dedupe_log_id(spark, src, out, ck, FLAT_RECORD_TIMED_SCHEMA)
+    earlier = dict(batch(5)[0], level="ERROR", ingested_at="2026-11-02T01:00:00.000000Z")
+    later = dict(batch(5)[1], level="ERROR", ingested_at="2026-11-02T08:00:00.000000Z")
+    arrive(src, 1, [earlier, later])
+    got = jobs.streaming_dedupe_log_id(spark, src, out, ck, FLAT_RECORD_TIMED_SCHEMA)
+    rows = {r["log_id"]: r for r in got.collect()}
+    assert len(rows) == 3
+    assert rows["id-5-0"]["level"] == "ERROR" and rows["id-5-0"]["ingested_at"].hour == 1
+    assert rows["id-5-1"]["level"] == batch(5)[1]["level"]
+
+
 def test_streaming_triage_appends_each_batch_once(spark, tmp_dir):
     src = os.path.join(tmp_dir, "in")
     out, ck = os.path.join(tmp_dir, "tables"), os.path.join(tmp_dir, "ck")
