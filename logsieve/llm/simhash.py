@@ -115,6 +115,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
     of_class = classes.join(linked.join(smallest, "label").select("fingerprint", "component_id"), "fingerprint", "left")
     of_class = of_class.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    of_class = of_class.checkpoint()  # a join of its own below, so that Spark can split a large group of copies
     return prints.join(of_class, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
