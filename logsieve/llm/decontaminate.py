@@ -79,6 +79,7 @@ class PassageIndex:
         self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.ids = [item for item, _ in split]
         self.words = [np.array([self.numbers[w] for w in words], dtype=np.int64) for _, words in split]
+        self.different = [frozenset(words.tolist()) for words in self.words]
         repetitions = ceil(log(1 - recall) / log(1 - _AGREE**_SAMPLES))
         draw = np.random.default_rng(seed)
         by_steps: dict[int, list[int]] = {}
@@ -146,7 +147,10 @@ class PassageIndex:
         for item, start in self._candidates(words, ends) if len(words) else ():
             wanted = self.words[item]
             most = int(self.share * len(wanted))
-            edits, length = edit_distance(wanted, words[start:min(start + len(wanted) + most, ends[start])])
+            window = words[start:min(start + len(wanted) + most, ends[start])]
+            if len(self.different[item].difference(window.tolist())) > most:  # each missing word takes an edit
+                continue
+            edits, length = edit_distance(wanted, window)
             if edits <= most:
                 near.append((edits, start, length, item))
         results: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
