@@ -82,22 +82,25 @@ def host_reputation(pages: DataFrame, bound: float = 1.645) -> DataFrame:
     Returned: ``host``, ``n`` labelled pages, ``share`` and the bounds ``low``
     and ``high``, ``bound`` posterior standard deviations away. A host without
     labelled pages has its domain's share. Without any label all shares are
-    centred on one half, with wide bounds. Rows with a NULL host are left out.
+    one half, with wide bounds. Rows with a NULL host are left out.
     """
     hosts = pages.filter(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")
     ).withColumn("domain", domain_of(F.col("host"))).checkpoint()
     overall, weight = _prior(hosts)
-    shrunk = lambda good, n, towards: (F.col(good) + weight * towards) / (F.col(n) + weight)
     domains = hosts.groupBy("domain").agg(F.sum("n").alias("domain_n"), F.sum("good").alias("domain_good"))
     domains = domains.withColumn("suffix", suffix_of(F.col("domain")))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_good").alias("suffix_good"))
-    suffixes = suffixes.select("suffix", shrunk("suffix_good", "suffix_n", F.lit(overall)).alias("suffix_share"))
-    domains = domains.join(suffixes, "suffix").select(
-        "domain", shrunk("domain_good", "domain_n", F.col("suffix_share")).alias("domain_share")
-    )
-    share = shrunk("good", "n", F.col("domain_share"))
-    posterior = hosts.join(domains, "domain").select("host", "n", share.alias("share"))
+
+    def shrunk(good: Column, n: Column, towards: Column) -> Column:
+        return (good + weight * towards) / (n + weight)
+
+    # A prior leaves out the pages of the host or domain it is for, so that none counts twice.
+    c = F.col
+    from_suffix = shrunk(c("suffix_good") - c("domain_good"), c("suffix_n") - c("domain_n"), F.lit(overall))
+    from_domain = shrunk(c("domain_good") - c("good"), c("domain_n") - c("n"), c("from_suffix"))
+    domains = domains.join(suffixes, "suffix").select("domain", "domain_n", "domain_good", from_suffix.alias("from_suffix"))
+    posterior = hosts.join(domains, "domain").select("host", "n", shrunk(c("good"), c("n"), from_domain).alias("share"))
     spread = bound * F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + weight + 1))
     return posterior.select("*", (F.col("share") - spread).alias("low"), (F.col("share") + spread).alias("high"))
 

@@ -28,7 +28,7 @@ def word_characters(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words: positions where a word starts, counted without building the words."""
     marked = F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, " " * len(WHITE_SPACE))
-    return F.size(F.split(F.concat(F.lit(" "), F.rtrim(marked)), " +")).cast("long") - 1
+    return F.size(F.split(F.rtrim(F.concat(F.lit(" "), marked)), " +")).cast("long") - 1
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
