@@ -19,7 +19,7 @@ from logsieve.llm import (
 SHARDS = 16
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-#: Documents, drawn evenly from the whole table, whose texts are set in layouts to train the page model.
+#: About how many documents, drawn evenly from the whole table, have their texts set in layouts to train the page model.
 LAYOUT_TEXTS = 600
 
 #: Rules for addresses, with the verdict of each.
@@ -85,8 +85,10 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page, by a model trained on texts of the documents set in page layouts."""
-    texts = _table(spark, tables, "documents").filter(F.length("text").between(50, 20_000))
-    texts = texts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(LAYOUT_TEXTS).select("text")
+    documents = _table(spark, tables, "documents")
+    one_in = max(1, documents.count() // LAYOUT_TEXTS)
+    drawn = documents.filter((F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0) & F.length("text").between(50, 20_000))
+    texts = drawn.select("text").limit(2 * LAYOUT_TEXTS)
     model = page_text.fit(page_layouts.labelled_pages([r["text"] for r in texts.collect()]))
     return page_text.extract_text(_table(spark, tables, "pages"), model)
 

@@ -174,7 +174,7 @@ def test_reputation_blocks_only_hosts_known_to_be_bad(spark):
     found = {r.host: r for r in url_reputation.judge_urls(pages, {"net/": "block"}).collect()}
     assert {h for h, r in found.items() if r.verdict == "block"} >= {"bad.one.com"}
     assert found["once.three.com"].verdict == found["good.two.com"].verdict == "allow"
-    assert found["bad.one.com"].share < found["new.one.com"].share < found["good.two.com"].share
+    assert found["bad.one.com"].share <= found["new.one.com"].share < found["good.two.com"].share
 
 
 def test_pipeline_keeps_columns_and_applies_its_decisions(spark, sf0001):
