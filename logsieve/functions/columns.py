@@ -15,9 +15,11 @@ PREVIEW_WIDTH = 80
 # space, hh:mm:ss, an optional fraction of up to six digits, then 'Z', an
 # offset +hh:mm / -hh:mm, or nothing (read as UTC).
 ISO_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 )
-EPOCH_MILLIS_PATTERN = r"^\d+$"
+# Epoch milliseconds, and the last that a timestamp in microseconds can hold.
+_LAST_MILLIS = (2**63 - 1) // 1000
+EPOCH_MILLIS_PATTERN = r"^\d+\z"
 
 # Message templates: runs of 8+ lower-case hex characters holding a digit
 # become <h>, then the remaining digit runs become <n>.
@@ -63,7 +65,8 @@ def parse_event_time(col: Column) -> Column:
     ISO-8601 forms are rewritten, with one regular-expression replacement, to
     'yyyy-MM-dd HH:mm:ss.ffffff|zone' (the fraction padded with zeros) and
     parsed with an explicit offset, so the instant does not depend on the
-    session time zone. A string of digits only is epoch milliseconds.
+    session time zone. A string of digits only, of any length, is epoch
+    milliseconds; instants beyond the range of a timestamp give NULL.
     """
     text = col.cast("string")
     canonical = F.regexp_replace(text, ISO_TIME_PATTERN, "$1 $2.$3000000|$4")
@@ -72,10 +75,10 @@ def parse_event_time(col: Column) -> Column:
     offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
     iso = F.try_to_timestamp(F.concat(stamp, offset), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     millis = text.try_cast("long")
-    epoch = F.timestamp_millis(millis)
+    epoch = F.timestamp_millis(F.when(millis <= _LAST_MILLIS, millis))
     return (
         F.when(text.rlike(ISO_TIME_PATTERN), iso)
-        .when(text.rlike(EPOCH_MILLIS_PATTERN) & (F.length(text) <= 15), epoch)
+        .when(text.rlike(EPOCH_MILLIS_PATTERN), epoch)
         .otherwise(F.lit(None).cast("timestamp"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsieve.functions.rules import DEFAULT_RULES, TriageRules
 from logsieve.operators.routing import route_critical
 from logsieve.operators.reports import tier_count_columns
-from logsieve.operators.joins import join_checked
+from logsieve.operators.components import connected_components
 
 _MICROS = 1_000_000
 
@@ -28,50 +28,6 @@ def trace_error_fanout(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> Dat
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (the smallest node id) for every node of an undirected graph.
-
-    ``edges`` has string columns ``src`` and ``dst``. Labels spread by
-    min-label propagation with pointer jumping: each round, every node takes
-    the smallest label among itself and its neighbours (a join plus a
-    partially aggregated group-by), then the label of its label (a second
-    join), so label chains halve each round instead of shrinking by one hop.
-    The labels are checkpointed each round to cut the lineage, and the loop
-    ends when no label changes. ``max_rounds`` only guards against a runaway
-    loop; reaching it raises instead of returning partial labels.
-    """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = join_checked(und, labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("cand")
-        )
-        hop = (
-            labels.select("node", F.col("label").alias("cand"))
-            .union(spread)
-            .groupBy("node")
-            .agg(F.min("cand").alias("label"))
-            .checkpoint()
-        )
-        # Pointer jump: one row per node on the right, so a label shared by a
-        # whole component is a skewed key on the left side only.
-        parents = hop.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        new = (
-            join_checked(hop, parents, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def trace_incident_groups(
     df: DataFrame,
     rules: TriageRules = DEFAULT_RULES,
@@ -124,9 +80,9 @@ def trace_incident_groups(
     labels = connected_components(edges)
 
     own = F.coalesce(F.col("__pod_node"), F.col("__trace_node"), F.concat(F.lit("R:"), F.col("__row").cast("string")))
-    # One label row per graph node: broadcast when the node count allows, so a
-    # node shared by many rows (a busy pod session) does not skew a shuffle join.
-    tagged = join_checked(rows.withColumn("__node", own), labels.withColumnRenamed("node", "__node"), "__node", "left")
+    # One label row per graph node, so a node shared by many rows (a busy pod
+    # session) is large on the left side only, which Spark can split.
+    tagged = rows.withColumn("__node", own).join(labels.withColumnRenamed("node", "__node"), "__node", "left")
     tagged = tagged.withColumn("__group", F.coalesce(F.col("label"), F.col("__node")))
     return (
         tagged.groupBy("__group")

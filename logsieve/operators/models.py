@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.columns import message_template
 from logsieve.functions.rules import DEFAULT_RULES, TriageRules, ascii_lower
-from logsieve.operators.joins import join_checked
 from logsieve.operators.quality import dedupe_log_records
 
 # -- incident classifier ------------------------------------------------------
@@ -99,12 +98,9 @@ def incident_classifier(
 
     stages = []
     cats = ["f_level", "f_service", "f_k8s_pod_name"]
-    for c in cats:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
-                                handleInvalid="keep"))
+    stages.append(FeatureHasher(inputCols=cats, outputCol="f_categories", numFeatures=num_features))
     stages.append(HashingTF(inputCol="f_tokens", outputCol="f_tf", numFeatures=num_features, binary=True))
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["f_tf", "f_flag"], outputCol="features"))
+    stages.append(VectorAssembler(inputCols=["f_categories", "f_tf", "f_flag"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                      elasticNetParam=0.0, maxIter=max_iter))
     model = Pipeline(stages=stages).fit(train)
@@ -133,8 +129,9 @@ def message_anomaly_scores(logs: DataFrame) -> DataFrame:
     """
     rows = logs.select("log_id", "service", "message").withColumn("template", message_template(F.col("message")))
     counts = rows.filter(F.col("template").isNotNull()).groupBy("template").agg(F.count(F.lit(1)).alias("template_count"))
+    counts = counts.checkpoint()
     total = counts.agg(F.sum("template_count").alias("t")).first()["t"] or 0
-    scored = join_checked(rows, counts, "template", "left")
+    scored = rows.join(counts, "template", "left")
     denom = math.log2(total) if total > 1 else 1.0
     surprisal = -F.log2(F.col("template_count") / F.lit(float(max(total, 1))))
     return scored.select(
@@ -170,7 +167,7 @@ def _merge_round(templates: DataFrame, max_wildcard_share: float) -> tuple[DataF
     return best, merges
 
 
-def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5, max_rounds: int = 50) -> DataFrame:
+def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5) -> DataFrame:
     """Per row: a learned template_id and template text.
 
     Messages are masked (hex ids, numbers) and split into tokens; then, round
@@ -186,7 +183,7 @@ def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5, max_ro
     current = base.select(
         F.col("masked").alias("source"), F.col("masked").alias("template"), "n"
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         templates = current.groupBy("template").agg(F.sum("n").alias("n")).withColumn(
             "tokens", F.split(F.col("template"), " ")
         )
@@ -199,4 +196,4 @@ def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5, max_ro
     final = current.select(F.col("source").alias("masked"), "template").withColumn(
         "template_id", F.xxhash64("template")
     )
-    return join_checked(rows, final, "masked", "left").select("log_id", "template_id", "template")
+    return rows.join(final, "masked", "left").select("log_id", "template_id", "template")

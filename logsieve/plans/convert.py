@@ -1,8 +1,9 @@
 """The conversion job: CSV, JSON, Parquet or Avro files into a table.
 
-The destination is overwritten, rows and schema. Because a Parquet overwrite
-removes the old files before the new ones are committed, a destination that
-overlaps the source is refused: the job would otherwise delete its own input.
+The destination is overwritten, rows and schema. A Parquet overwrite removes the
+old files before the new ones are committed, so the source is first loaded in
+full into a folder beside the destination: a load that fails leaves the old
+table as it was. A destination that overlaps the source is refused.
 A failed attempt commits nothing (Spark's output committer discards the
 attempt's files), so retrying with the same arguments ends with exactly one
 copy of the source.
@@ -12,11 +13,13 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logsieve.plans.workspace import delete_path
 from logsieve.sources.readers import scan_files, scan_table
 from logsieve.sources.sinks import overlaps, write_table
 
@@ -42,7 +45,7 @@ def convert_to_table(
     may adjust the frame per attempt number (from 1) before it is written.
     Returns the written table, read back.
     """
-    if overlaps(source, destination):
+    if overlaps(spark, source, destination):
         raise ValueError(f"destination {destination} overlaps source {source}")
     last: Exception | None = None
     for attempt in range(1, max_attempts + 1):
@@ -50,7 +53,10 @@ def convert_to_table(
             df = scan_files(spark, source, file_format, schema, options=options)
             if prepare is not None:
                 df = prepare(df, attempt)
-            write_table(df, destination, "overwrite", table_format)
+            loaded = f"{destination.rstrip('/')}.loading-{uuid.uuid4().hex[:12]}"
+            write_table(df, loaded, "overwrite", table_format)
+            write_table(scan_table(spark, loaded, table_format), destination, "overwrite", table_format)
+            delete_path(spark, loaded)
             return scan_table(spark, destination, table_format)
         except Exception as exc:  # retried below; the last failure is re-raised
             last = exc

@@ -1,11 +1,10 @@
-"""Incremental triage: append file batches in export order, resumable after a stop.
+"""Incremental triage: append source files one by one, resumable after a stop.
 
-Each batch is one source file (or ``files_per_batch`` consecutive files) in
-ascending path order, with its own processing instant. A batch is first staged
-(enriched rows, overwritten on a retry, so the stamp and rows are fixed), then
-appended to ``all_logs`` and to each non-empty tier table. After each step a
-row is added to the ``_progress`` table under the output folder; a restart
-skips the steps recorded there, so no batch is lost or appended twice.
+Each file is a batch with its own processing instant. In every table a batch
+has a folder of its own, named after the file, and a batch that was not
+finished is written again over that folder: whatever a stop left behind is
+replaced, and no row is lost or appended twice. An empty marker per finished
+batch, under ``_finished`` in the output folder, tells a restart what to skip.
 
 Also here: an upsert of new records into ``all_logs`` keyed by ``log_id``.
 """
@@ -13,58 +12,86 @@ Also here: an upsert of new records into ``all_logs`` keyed by ``log_id``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from logsieve.functions.rules import ALL_LOGS_TABLE, DEFAULT_RULES, PROCESSED_AT, TIER_NAMES, TIER_TABLES, TriageRules
+from logsieve.functions.rules import ALL_LOGS_TABLE, DEFAULT_RULES, TIER_NAMES, TIER_TABLES, TriageRules
 from logsieve.operators.enrich import enrich, run_instant
 from logsieve.operators.flatten import flatten_logs
 from logsieve.operators.quality import dedupe_log_records
 from logsieve.operators.reports import audit_tables, routing_gap_report
 from logsieve.plans.triage import Writer
 from logsieve.plans.workspace import delete_path, list_files
-from logsieve.sources.readers import join_path, scan_json, scan_table
-from logsieve.sources.sinks import path_exists, write_table
+from logsieve.sources.readers import join_path, scan_json, scan_table, table_format_name
+from logsieve.sources.sinks import SchemaConflictError, path_exists, schema_conflicts, stored_schema, write_table
 
-PROGRESS_TABLE = "_progress"
+FINISHED_FOLDER = "_finished"
+BATCH_COLUMN = "batch"
 STAGING_FOLDER = "_staging"
-PROGRESS_SCHEMA = StructType(
-    [
-        StructField("batch_key", StringType(), False),
-        StructField("step", StringType(), False),
-        StructField("row_count", LongType(), True),
-        StructField("processed_at", TimestampType(), True),
-    ]
-)
 
 
-def _progress(spark: SparkSession, output_base: str) -> dict[tuple[str, str], tuple[int, dt.datetime]]:
-    path = join_path(output_base, PROGRESS_TABLE)
-    if not path_exists(spark, path):
-        return {}
-    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()
-    return {(r["batch_key"], r["step"]): (r["row_count"], r["processed_at"]) for r in rows}
+def finished_batches(spark: SparkSession, output_base: str) -> set[str]:
+    """Names of the batches that are complete in all tables."""
+    folder = join_path(output_base, FINISHED_FOLDER)
+    if not path_exists(spark, folder):
+        return set()
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    return {status.getPath().getName() for status in listed}
 
 
-def _record(spark: SparkSession, output_base: str, key: str, step: str, n: int | None, t: dt.datetime) -> None:
-    row = spark.createDataFrame([(key, step, n, t)], PROGRESS_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(join_path(output_base, PROGRESS_TABLE))
+def _mark_finished(spark: SparkSession, output_base: str, batch: str) -> None:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(join_path(output_base, f"{FINISHED_FOLDER}/{batch}"))
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()
 
 
-def _holds_batch(spark: SparkSession, path: str, t: dt.datetime, table_format: str) -> bool:
-    """Whether an append of the batch stamped ``t`` already reached ``path``.
+def check_appendable(spark: SparkSession, output_base: str, schema: StructType, table_format: str = "parquet") -> None:
+    """Refuse appends to a table written whole, whose rows batch folders would hide, and appends that change a type."""
+    path = join_path(output_base, ALL_LOGS_TABLE)
+    stored = stored_schema(spark, path, table_format)
+    if stored is None:
+        return
+    if BATCH_COLUMN not in stored.fieldNames():
+        raise ValueError(f"{path} was not written in batches; append to a new output folder")
+    if conflicts := schema_conflicts(stored, schema):
+        raise SchemaConflictError(f"append to {path} refused; conflicting columns: {'; '.join(conflicts)}")
+
 
-    Closes the window between an append's commit and its progress row: the
-    stamp is unique per batch and the equality filter is answered from
-    Parquet column statistics.
+def append_batch(
+    rows: DataFrame,
+    output_base: str,
+    batch: str,
+    *,
+    rules: TriageRules = DEFAULT_RULES,
+    table_format: str = "parquet",
+    writer: Writer = write_table,
+    instant: dt.datetime | None = None,
+) -> None:
+    """Stamp, flag and route flat ``rows`` into the batch's folder of each table, then mark the batch finished.
+
+    The tier tables are filled from what ``all_logs`` got, and a tier without
+    rows gets no folder.
     """
-    if not path_exists(spark, path):
-        return False
-    stored = scan_table(spark, path, table_format)
-    return bool(stored.filter(F.col(PROCESSED_AT) == F.lit(t).cast("timestamp")).limit(1).count())
+    spark = rows.sparkSession
+    folder = lambda table: join_path(output_base, f"{table}/{BATCH_COLUMN}={batch}")
+    enriched = enrich(rows, run_instant(instant), rules)
+    writer(enriched, folder(ALL_LOGS_TABLE), "overwrite", table_format)
+    stored = spark.read.schema(enriched.schema).format(table_format_name(spark, table_format)).load(folder(ALL_LOGS_TABLE))
+    counts = routing_gap_report(stored, rules).first()
+    predicates = rules.tier_predicates()
+    for table, tier in zip(TIER_TABLES, TIER_NAMES):
+        if counts[f"{tier}_count"]:
+            writer(stored.filter(predicates[tier]), folder(table), "overwrite", table_format)
+    _mark_finished(spark, output_base, batch)
+
+
+def _batch_name(file: str) -> str:
+    """A folder name for a source file: its own name, made safe, and a digest of its whole path."""
+    return f"{re.sub('[^A-Za-z0-9.-]', '_', file.rsplit('/', 1)[-1])}-{hashlib.sha256(file.encode()).hexdigest()[:12]}"
 
 
 def incremental_triage(
@@ -74,42 +101,28 @@ def incremental_triage(
     *,
     rules: TriageRules = DEFAULT_RULES,
     schema: StructType | str | None = None,
-    files_per_batch: int = 1,
     recursive: bool = False,
     table_format: str = "parquet",
     writer: Writer = write_table,
     clock=None,
 ) -> DataFrame:
-    """Append every not-yet-done batch of ``source`` files; returns the audit of the four tables."""
-    files = list_files(spark, source, recursive)
-    done = _progress(spark, output_base)
-    predicates = rules.tier_predicates()
-    for start in range(0, len(files), files_per_batch):
-        batch = files[start:start + files_per_batch]
-        key = batch[0]
-        stage = join_path(output_base, f"{STAGING_FOLDER}/batch-{start:08d}")
-        if (key, "staged") not in done:
-            t = run_instant(clock() if clock else None)
-            enriched = enrich(flatten_logs(scan_json(spark, batch, schema)), t, rules)
-            write_table(enriched, stage, "overwrite", table_format)
-            _record(spark, output_base, key, "staged", None, t)
-            done[(key, "staged")] = (None, t)
-        staged = scan_table(spark, stage, table_format)
-        t = done[(key, "staged")][1]
-        targets = [(ALL_LOGS_TABLE, None)] + list(zip(TIER_TABLES, TIER_NAMES))
-        if all((key, table) in done for table, _ in targets):
-            continue
-        counts = routing_gap_report(staged, rules).first().asDict()
-        for table, tier in targets:
-            if (key, table) in done:
-                continue
-            rows = staged if tier is None else staged.filter(predicates[tier])
-            n = int(counts["total_logs"] if tier is None else counts[f"{tier}_count"])
-            target = join_path(output_base, table)
-            if (tier is None or n > 0) and not _holds_batch(spark, target, t, table_format):
-                writer(rows, target, "append", table_format)
-            _record(spark, output_base, key, table, n, t)
-            done[(key, table)] = (n, t)
+    """Append every unfinished file of ``source`` in path order; returns the audit of the four tables.
+
+    Without ``schema``, one is inferred over all the new files. New columns are
+    added to the tables; a column whose type differs from the stored one is
+    refused before anything is written.
+    """
+    done = finished_batches(spark, output_base)
+    files = [(file, name) for file in list_files(spark, source, recursive) if (name := _batch_name(file)) not in done]
+    if files:
+        schema = schema or scan_json(spark, [file for file, _ in files]).schema
+        flat = enrich(flatten_logs(scan_json(spark, files[0][0], schema)), run_instant(None), rules)
+        check_appendable(spark, output_base, flat.schema, table_format)
+    for file, name in files:
+        append_batch(
+            flatten_logs(scan_json(spark, [file], schema)), output_base, name,
+            rules=rules, table_format=table_format, writer=writer, instant=clock() if clock else None,
+        )
     return audit_tables(spark, output_base, table_format=table_format)
 
 
@@ -127,7 +140,8 @@ def upsert_all_logs(
     Without a transactional table format the merge is a rewrite: stored and
     new rows are unioned, reduced to one row per log_id (latest ingested_at),
     written to a staging folder of this run and then copied over ``all_logs``.
-    The staging folder is removed afterwards.
+    The staging folder is removed afterwards. The tier tables are not changed;
+    run the triage again to bring them up to date.
     """
     path = join_path(output_base, ALL_LOGS_TABLE)
     new = enrich(flatten_logs(updates), run_instant(instant), rules)

@@ -146,5 +146,10 @@ def triage_exports(
 
 
 def triage_legacy_exports(spark: SparkSession, source: str | list[str], output_base: str, **kwargs) -> TriageResult:
-    """Triage an older exporter's flat files whose level is a numeric syslog severity."""
-    return triage_exports(spark, source, output_base, prepare=syslog_levels, **kwargs)
+    """Triage an older exporter's flat files whose level is a numeric syslog severity.
+
+    Levels are compared as text, so a number matches no level list and rows are
+    routed by their keywords alone. Pass ``prepare=syslog_levels`` to route by
+    the severities' names instead.
+    """
+    return triage_exports(spark, source, output_base, **kwargs)

@@ -42,6 +42,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> lis
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = fs.makeQualified(root)
     out: list[str] = []
     it = fs.listFiles(root, recursive)
     while it.hasNext():

@@ -144,8 +144,13 @@ def table_format_name(spark: SparkSession, table_format: str) -> str:
 
 
 def scan_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
-    """Read the current contents of a stored table addressed by path."""
-    return spark.read.format(table_format_name(spark, table_format)).load(path)
+    """Read the current contents of a stored table addressed by path.
+
+    The schemas of a Parquet table's files are merged, so columns that came
+    with a later append are there, NULL in the rows before it.
+    """
+    reader = spark.read.format(table_format_name(spark, table_format))
+    return (reader.option("mergeSchema", True) if table_format.lower() == "parquet" else reader).load(path)
 
 
 def check_table_name(name: str) -> str:

@@ -89,6 +89,10 @@ def write_table(
             conflicts = schema_conflicts(current, df.schema)
             if conflicts:
                 raise SchemaConflictError(f"append to {path} refused; conflicting columns: {'; '.join(conflicts)}")
+    if m == "overwrite" and exists:
+        inside = qualified(spark, path).rstrip("/") + "/"
+        if any(qualified(spark, file).startswith(inside) for file in df.inputFiles()[:1000]):
+            raise ValueError(f"overwriting {path} would delete the files it is read from")
     writer = df.write.format(table_format_name(spark, table_format)).mode(m if m != "errorifexists" else "error")
     if m == "overwrite":
         writer = writer.option("overwriteSchema", "true")
@@ -98,13 +102,16 @@ def write_table(
     return "written"
 
 
-def overlaps(a: str, b: str) -> bool:
-    """Whether one path is the other or lies inside it (textual, scheme-aware)."""
-    na, nb = a.rstrip("/") + "/", b.rstrip("/") + "/"
-    for prefix in ("file://",):
-        na = na[len(prefix):] if na.startswith(prefix) else na
-        nb = nb[len(prefix):] if nb.startswith(prefix) else nb
-    return na.startswith(nb) or nb.startswith(na)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, so that ``/a``, ``file:/a`` and ``file:///a`` compare equal."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether one path is the other or lies inside it."""
+    qa, qb = (qualified(spark, p).rstrip("/") + "/" for p in (a, b))
+    return qa.startswith(qb) or qb.startswith(qa)
 
 
 def save_mode_steps(

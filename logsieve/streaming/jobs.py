@@ -5,8 +5,8 @@ infer), keeps its progress in a checkpoint folder and can be stopped and
 started again without losing or repeating rows:
 
 * ``streaming_triage``: each micro-batch is stamped, flagged and appended to
-  the four tier tables through ``foreachBatch``; appends are made idempotent
-  per batch id by a progress table, so a replayed batch adds nothing twice.
+  the four tier tables through ``foreachBatch``, in folders of its own, so a
+  replayed batch replaces itself.
 * ``streaming_tier_counts``: running totals in the state store.
 * ``streaming_dedupe_log_id``: the first arrival of each log_id, kept in the
   state store across restarts, written by the exactly-once file sink.
@@ -18,20 +18,18 @@ The transformations are the same column expressions as the batch jobs.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsieve.functions.columns import parse_event_time
-from logsieve.functions.rules import ALL_LOGS_TABLE, DEFAULT_RULES, TIER_NAMES, TIER_TABLES, TriageRules
-from logsieve.operators.enrich import enrich, run_instant
+from logsieve.functions.rules import DEFAULT_RULES, TriageRules
 from logsieve.operators.flatten import normalize_column_names
-from logsieve.operators.reports import routing_gap_report, tier_count_columns
+from logsieve.operators.reports import tier_count_columns
 from logsieve.operators.routing import route_critical
-from logsieve.plans.incremental import _holds_batch, _progress, _record
+from logsieve.plans.incremental import append_batch
 from logsieve.sources.readers import join_path, scan_table
 from logsieve.sources.sinks import write_table
 
@@ -54,15 +52,18 @@ def read_export_stream(
     return reader.options(**opts).load(source)
 
 
-def _run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True):
+def _run(writer, checkpoint: str, trigger: dict | None = None, wait: bool = True, started: Future[str] | None = None):
     """Start the query; by default process what has arrived and stop.
 
     ``trigger`` takes DataStreamWriter.trigger keywords (for example
     ``{"processingTime": "1 minute"}`` to keep running); with ``wait=False``
     the running StreamingQuery is returned instead of waiting for it.
+    ``started`` gets the stream's id as soon as there is one.
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     query = q.start()
+    if started is not None:
+        started.set_result(query.id)
     if not wait:
         return query
     query.awaitTermination()
@@ -75,34 +76,15 @@ def triage_micro_batch(
     batch: DataFrame,
     batch_id: int,
     output_base: str,
+    stream_id: str = "stream",
     *,
     rules: TriageRules = DEFAULT_RULES,
     table_format: str = "parquet",
-    clock: Callable[[], dt.datetime] | None = None,
 ) -> None:
-    """Stamp, flag and append one micro-batch to the four tables, at most once per batch id."""
-    spark = batch.sparkSession
-    key = f"stream-batch-{batch_id:012d}"
-    done = _progress(spark, output_base)
-    stage = join_path(output_base, f"_staging/{key}")
-    if (key, "staged") not in done:
-        t = run_instant(clock() if clock else None)
-        write_table(enrich(normalize_column_names(batch), t, rules), stage, "overwrite", table_format)
-        _record(spark, output_base, key, "staged", None, t)
-        done[(key, "staged")] = (None, t)
-    t = done[(key, "staged")][1]
-    staged = scan_table(spark, stage, table_format)
-    counts = routing_gap_report(staged, rules).first().asDict()
-    predicates = rules.tier_predicates()
-    for table, tier in [(ALL_LOGS_TABLE, None)] + list(zip(TIER_TABLES, TIER_NAMES)):
-        if (key, table) in done:
-            continue
-        n = int(counts["total_logs"] if tier is None else counts[f"{tier}_count"])
-        target = join_path(output_base, table)
-        rows = staged if tier is None else staged.filter(predicates[tier])
-        if n > 0 and not _holds_batch(spark, target, t, table_format):
-            write_table(rows, target, "append", table_format)
-        _record(spark, output_base, key, table, n, t)
+    """Write one micro-batch to its own folder in the four tables; a replay writes the same folders again."""
+    append_batch(
+        normalize_column_names(batch), output_base, f"{stream_id}-{batch_id:012d}", rules=rules, table_format=table_format
+    )
 
 
 def streaming_triage(
@@ -119,14 +101,20 @@ def streaming_triage(
     trigger: dict | None = None,
     wait: bool = True,
 ) -> object:
-    """Triage every file that has arrived in ``source``, then stop (restartable); see ``_run`` for triggers."""
+    """Triage every file that has arrived in ``source``, then stop (restartable); see ``_run`` for triggers.
+
+    Batches are named by the stream's own id, which its checkpoint keeps, so
+    several streams, or a new checkpoint, can add to the same tables.
+    """
     stream = read_export_stream(spark, source, schema, file_format=file_format,
                                 max_files_per_trigger=max_files_per_trigger)
 
+    started: Future[str] = Future()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        triage_micro_batch(batch, batch_id, output_base, rules=rules, table_format=table_format)
+        triage_micro_batch(batch, batch_id, output_base, started.result(), rules=rules, table_format=table_format)
 
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, trigger, wait, started)
 
 
 def streaming_tier_counts(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
 
@@ -117,11 +118,15 @@ def test_failure_between_writes_then_rerun_equals_clean_run(spark, tmp_dir):
 
     with pytest.raises(RuntimeError):
         triage.triage_exports(spark, src, out, instant=T0, writer=failing)
-    clean = triage.triage_exports(spark, src, out, instant=T0)
-    assert audit(clean.audit)["critical_logs"] == ("ok", 1)
+    rerun = triage.triage_exports(spark, src, out, instant=T0)
+    clean = triage.triage_exports(spark, src, out + "-clean", instant=T0)
+    assert audit(rerun.audit) == audit(clean.audit)
+    for table in ("all_logs", "critical_logs"):
+        rows = [sorted(map(str, readers.scan_tier(spark, base, table).collect())) for base in (out, out + "-clean")]
+        assert rows[0] == rows[1]
 
 
-def test_legacy_severities_route_by_syslog_names(spark, tmp_dir):
+def test_legacy_severities_match_no_level_unless_named(spark, tmp_dir):
     src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
     rows = [{"log_id": "l1", "level": 3, "message": "x", "time": 1, "k8s_pod_name": "p"},
             {"log_id": "l2", "level": 4, "message": "y", "time": 2, "k8s_pod_name": "p"},
@@ -129,6 +134,9 @@ def test_legacy_severities_route_by_syslog_names(spark, tmp_dir):
             {"log_id": "l4", "level": 5, "message": "panic", "time": 4, "k8s_pod_name": "p"}]
     write(src, "f.json", rows)
     res = triage.triage_legacy_exports(spark, src, out, instant=T0)
+    assert [res.counts[f"{tier}_count"] for tier in ("critical", "warning", "sample")] == [1, 0, 0]
+    assert audit(res.audit)["warning_logs"] == ("not_created", None)
+    res = triage.triage_legacy_exports(spark, src, out + "-named", instant=T0, prepare=triage.syslog_levels)
     assert res.counts["critical_count"] == 2 and res.counts["warning_count"] == 1 and res.counts["sample_count"] == 1
 
 
@@ -180,26 +188,77 @@ def test_save_modes(spark, tmp_dir):
     assert got == [("written", 1), ("written", 2), ("skipped", 2), ("error", 2), ("error", 2)]
 
 
-def test_incremental_resume_appends_each_batch_once(spark, tmp_dir):
+@pytest.mark.parametrize("stop_at", range(1, 7))
+def test_incremental_resume_appends_each_file_once(spark, tmp_dir, stop_at):
     src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
-    for i in range(3):
+    for i in (1, 2):
         write(src, f"hour-{i:03d}.json", [dict(r, log_id=f"{r['log_id']}-{i}") for r in FLAT])
     calls = {"n": 0}
 
     def stopping(df, path, mode="append", table_format="parquet"):
         calls["n"] += 1
-        if calls["n"] == 5:
+        if calls["n"] == stop_at:
             raise RuntimeError("made-up stop")
         return sinks.write_table(df, path, mode, table_format)
 
-    with pytest.raises(RuntimeError):
+    with contextlib.suppress(RuntimeError):
         incremental.incremental_triage(spark, src, out, writer=stopping)
+    # A file that sorts before the others arrives after the stop.
+    write(src, "hour-000.json", [dict(r, log_id=f"{r['log_id']}-0") for r in FLAT])
     got = audit(incremental.incremental_triage(spark, src, out))
     assert got["all_logs"] == ("ok", 6) and got["critical_logs"] == ("ok", 3)
-    again = audit(incremental.incremental_triage(spark, src, out))
-    assert again == got
-    stamps = readers.scan_tier(spark, out, "all_logs").select("processed_at").distinct().count()
-    assert stamps == 3
+    assert audit(incremental.incremental_triage(spark, src, out)) == got
+    stored = readers.scan_tier(spark, out, "all_logs")
+    assert stored.select("log_id").distinct().count() == 6
+    assert stored.select("processed_at").distinct().count() == 3
+
+
+def test_incremental_keeps_new_columns_and_refuses_changed_types(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    write(src, "a.json", FLAT)
+    incremental.incremental_triage(spark, src, out)
+    write(src, "b.json", [dict(r, region="north") for r in FLAT])
+    incremental.incremental_triage(spark, src, out)
+    regions = [r["region"] for r in readers.scan_tier(spark, out, "all_logs").select("region").collect()]
+    assert sorted(regions, key=str) == [None] * len(FLAT) + ["north"] * len(FLAT)
+    write(src, "c.json", [dict(r, region=5) for r in FLAT])
+    with pytest.raises(sinks.SchemaConflictError, match="region"):
+        incremental.incremental_triage(spark, src, out)
+    whole = os.path.join(tmp_dir, "whole")
+    triage.triage_exports(spark, os.path.join(src, "a.json"), whole, instant=T0)
+    with pytest.raises(ValueError, match="not written in batches"):
+        incremental.incremental_triage(spark, os.path.join(src, "a.json"), whole)
+
+
+def test_appended_columns_can_be_read_back(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "t")
+    sinks.write_table(spark.createDataFrame([(1,)], "id long"), path)
+    sinks.write_table(spark.createDataFrame([(2, "new")], "id long, more string"), path, "append")
+    assert {tuple(r) for r in readers.scan_table(spark, path).select("id", "more").collect()} == {(1, None), (2, "new")}
+
+
+def test_a_failed_load_leaves_the_old_table(spark, tmp_dir):
+    src, dest = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "dest")
+    spark.range(5).write.parquet(src)
+    spark.range(3).write.parquet(dest)
+
+    def broken(df, attempt):  # a made-up failure in the middle of the load
+        return df.filter(F.when(F.col("id") == 4, F.raise_error(F.lit("made-up failure"))).isNull())
+
+    with pytest.raises(Exception, match="made-up failure"):
+        convert.convert_to_table(spark, src, dest, prepare=broken)
+    assert readers.scan_table(spark, dest).count() == 3
+    assert convert.convert_to_table(spark, src, dest).count() == 5
+
+
+def test_overwrites_never_delete_their_own_input(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "t")
+    spark.range(3).write.parquet(path)
+    assert sinks.overlaps(spark, f"file:{path}", f"{path}/part") and sinks.overlaps(spark, path, f"file://{path}/")
+    assert not sinks.overlaps(spark, path, f"{path}-other")
+    with pytest.raises(ValueError, match="read from"):
+        sinks.write_table(readers.scan_table(spark, path), f"file:{path}")
+    assert readers.scan_table(spark, path).count() == 3
 
 
 def test_upsert_keeps_latest_version(spark, tmp_dir):

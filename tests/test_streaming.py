@@ -78,6 +78,15 @@ def test_streaming_triage_appends_each_batch_once(spark, tmp_dir):
     assert spark.read.parquet(os.path.join(out, "warning_logs")).count() == 4
 
 
+def test_a_new_checkpoint_adds_to_the_same_tables(spark, tmp_dir):
+    out = os.path.join(tmp_dir, "tables")
+    for k in range(2):
+        src = os.path.join(tmp_dir, f"in-{k}")
+        arrive(src, 0, batch(k))
+        jobs.streaming_triage(spark, src, out, os.path.join(tmp_dir, f"ck-{k}"), FLAT_RECORD_SCHEMA)
+    assert spark.read.parquet(os.path.join(out, "all_logs")).count() == 6
+
+
 def test_replayed_micro_batch_adds_nothing(spark, tmp_dir):
     out = os.path.join(tmp_dir, "tables")
     df = spark.createDataFrame([(r["log_id"], r["level"], r["message"]) for r in batch(0)],
