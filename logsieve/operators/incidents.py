@@ -39,9 +39,8 @@ def trace_incident_groups(
     Nodes are the distinct critical-tier rows with a log_id. Same-pod linking
     within the gap is transitive along time, so a pod's rows first collapse
     to gap sessions (fixed buckets of the gap width, chained in a window over
-    bucket summaries, so a busy pod never becomes one sorted group). Sessions
-    and traces then become the nodes of a small graph, whose connected
-    components are the incidents. Returned: one row per incident of two or
+    bucket summaries, so a busy pod never becomes one sorted group). Traces
+    then link sessions, and the connected components are the incidents. Returned: one row per incident of two or
     more rows: group_id (its smallest log_id), node_count, pod_count,
     first_ingested_at, last_ingested_at.
     """
@@ -74,15 +73,21 @@ def trace_incident_groups(
     trace_node = F.when(F.col("trace_id").isNotNull(), F.concat(F.lit("T:"), F.col("trace_id")))
     rows = rows.withColumn("__pod_node", pod_node).withColumn("__trace_node", trace_node).checkpoint()
 
-    edges = rows.filter(F.col("__pod_node").isNotNull() & F.col("__trace_node").isNotNull()).select(
-        F.col("__pod_node").alias("src"), F.col("__trace_node").alias("dst")
+    # A trace belongs to the first of its sessions and links the others to it. Most
+    # traces touch one session and link nothing, so the graph is small.
+    touched = rows.filter(F.col("__pod_node").isNotNull() & F.col("__trace_node").isNotNull()).select(
+        "__pod_node", "__trace_node"
     ).distinct()
-    labels = connected_components(edges)
+    homes = touched.groupBy("__trace_node").agg(F.min("__pod_node").alias("__home")).checkpoint()
+    links = touched.join(homes, "__trace_node").select(F.col("__pod_node").alias("src"), F.col("__home").alias("dst"))
+    labels = connected_components(links).withColumnRenamed("node", "__node")
 
-    own = F.coalesce(F.col("__pod_node"), F.col("__trace_node"), F.concat(F.lit("R:"), F.col("__row").cast("string")))
-    # One label row per graph node, so a node shared by many rows (a busy pod
-    # session) is large on the left side only, which Spark can split.
-    tagged = rows.withColumn("__node", own).join(labels.withColumnRenamed("node", "__node"), "__node", "left")
+    in_session = rows.filter(F.col("__pod_node").isNotNull()).withColumn("__node", F.col("__pod_node"))
+    alone = F.concat(F.lit("R:"), F.col("__row").cast("string"))
+    without = rows.filter(F.col("__pod_node").isNull()).withColumn("__trace_node", F.coalesce("__trace_node", alone))
+    without = without.join(homes, "__trace_node", "left").withColumn("__node", F.coalesce("__home", "__trace_node"))
+    # One label row per session, so a busy one is large on the left side only, which Spark can split.
+    tagged = in_session.unionByName(without.drop("__home")).join(labels, "__node", "left")
     tagged = tagged.withColumn("__group", F.coalesce(F.col("label"), F.col("__node")))
     return (
         tagged.groupBy("__group")

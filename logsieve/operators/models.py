@@ -21,7 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import message_template
@@ -145,26 +145,32 @@ def message_anomaly_scores(logs: DataFrame) -> DataFrame:
 WILDCARD = "<*>"
 
 
-def _merge_round(templates: DataFrame, max_wildcard_share: float) -> tuple[DataFrame, int]:
-    """One merging round over (template, tokens, n); returns the old-to-new mapping and merges."""
-    pos = templates.select(
-        "template", "tokens", "n", F.posexplode("tokens").alias("i", "tok")
+def _merge_round(templates: DataFrame, max_wildcard_share: float) -> DataFrame:
+    """One merging round over (template, n): each template that joins a group, and its ``new_template``.
+
+    A template's hash is the exclusive or of a hash per position and token.
+    Taking one position out again gives the key of the group of templates that
+    differ only there, so a template costs as much as it has tokens.
+    """
+    split = templates.select(
+        F.monotonically_increasing_id().alias("id"), "template", "n", F.split("template", " ").alias("tokens")
+    ).checkpoint()
+    hashed = split.select(
+        "id", "n", F.transform("tokens", lambda t, i: F.struct(F.xxhash64(i, t).alias("h"), (t == WILDCARD).alias("wild"))).alias("at")
+    ).select(
+        "id", "n", "at", F.size("at").alias("length"),
+        F.aggregate("at", F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x["h"])).alias("whole"),
+        F.size(F.filter("at", lambda x: x["wild"])).alias("wildcards"),
     )
-    masked = F.transform(F.col("tokens"), lambda t, j: F.when(j == F.col("i"), F.lit(WILDCARD)).otherwise(t))
-    cand = pos.select("template", "n", F.col("i"), masked.alias("merged"))
-    cand = cand.withColumn("key", F.xxhash64(F.size("merged"), F.col("i"), F.array_join("merged", "\u0001")))
-    share = F.size(F.filter("merged", lambda t: t == F.lit(WILDCARD))) / F.size("merged")
-    cand = cand.filter(share <= F.lit(max_wildcard_share))
-    groups = cand.groupBy("key").agg(
-        F.countDistinct("template").alias("members"), F.sum("n").alias("weight"), F.first("merged").alias("merged")
-    ).filter(F.col("members") > 1)
-    picks = cand.select("template", "key").join(groups, "key")
-    w = Window.partitionBy("template").orderBy(F.col("weight").desc(), F.col("key"))
-    best = picks.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).select(
-        "template", F.array_join("merged", " ").alias("new_template")
+    places = hashed.select("id", "n", "length", "whole", "wildcards", F.posexplode("at").alias("i", "x"))
+    allowed = F.col("wildcards") + F.when(F.col("x.wild"), 0).otherwise(1) <= max_wildcard_share * F.col("length")
+    keyed = places.filter(allowed).select(
+        "id", "n", "i", F.xxhash64("length", "i", F.col("whole").bitwiseXOR(F.col("x.h"))).alias("key")
     )
-    merges = best.count()
-    return best, merges
+    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("weight")).filter("members > 1")
+    best = keyed.join(groups, "key").groupBy("id").agg(F.max(F.struct("weight", "key", "i"))["i"].alias("place"))
+    masked = F.transform("tokens", lambda t, i: F.when(i == F.col("place"), F.lit(WILDCARD)).otherwise(t))
+    return split.join(best, "id").select("template", F.array_join(masked, " ").alias("new_template")).checkpoint()
 
 
 def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5) -> DataFrame:
@@ -174,9 +180,8 @@ def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5) -> Dat
     after round, templates of equal length that differ only in one position are
     merged into one with a wildcard there, while at most ``max_wildcard_share``
     of a template's tokens are wildcards. A template joins the largest group
-    it qualifies for. Rounds stop when nothing merges. Candidates are keyed by
-    a hash of the template with one position masked, so no pairs of templates
-    are ever compared.
+    it qualifies for, so each round leaves fewer templates, and rounds stop
+    when nothing merges. No pairs of templates are ever compared.
     """
     rows = logs.select("log_id", "message").withColumn("masked", message_template(F.col("message")))
     base = rows.filter(F.col("masked").isNotNull()).groupBy("masked").agg(F.count(F.lit(1)).alias("n"))
@@ -184,11 +189,8 @@ def log_template_mining(logs: DataFrame, max_wildcard_share: float = 0.5) -> Dat
         F.col("masked").alias("source"), F.col("masked").alias("template"), "n"
     ).checkpoint()
     while True:
-        templates = current.groupBy("template").agg(F.sum("n").alias("n")).withColumn(
-            "tokens", F.split(F.col("template"), " ")
-        )
-        mapping, merges = _merge_round(templates, max_wildcard_share)
-        if merges == 0:
+        mapping = _merge_round(current.groupBy("template").agg(F.sum("n").alias("n")), max_wildcard_share)
+        if mapping.isEmpty():
             break
         current = current.join(mapping, "template", "left").select(
             "source", F.coalesce("new_template", "template").alias("template"), "n"

@@ -24,8 +24,10 @@ def dedupe_log_records(
 
     A single aggregate per key: the minimum of a struct that starts with the
     negated arrival time, so the latest row wins, and continues with the
-    tie-break columns (binary order, NULL first). No window sort over whole
-    groups is needed and exact copies collapse during the partial aggregate.
+    tie-break columns (binary order, NULL first). Spark sorts by key on both
+    sides of the shuffle for such a minimum; reducing before the shuffle too is
+    worth that, because an id that is repeated very often then never lands
+    whole on one task.
     """
     rest = [c for c in df.columns if c != key]
     lead = [c for c in tie_break if c in rest]
@@ -112,12 +114,10 @@ def quarantine_reason(rules: TriageRules = DEFAULT_RULES) -> Column:
     )
 
 
-def split_quarantine(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason); together exactly the input."""
+def with_quarantine_reason(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``df`` with their ``reason`` (NULL for clean rows) and whether they are ``quarantined``."""
     tagged = df.withColumn("reason", quarantine_reason(rules))
-    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
-    bad = tagged.filter(F.col("reason").isNotNull())
-    return clean, bad
+    return tagged.withColumn("quarantined", F.col("reason").isNotNull())
 
 
 def export_page_stats(pages: DataFrame, results: str = "results") -> DataFrame:

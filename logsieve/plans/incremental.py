@@ -15,8 +15,10 @@ import datetime as dt
 import hashlib
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsieve.functions.rules import ALL_LOGS_TABLE, DEFAULT_RULES, TIER_NAMES, TIER_TABLES, TriageRules
@@ -32,6 +34,8 @@ from logsieve.sources.sinks import SchemaConflictError, path_exists, schema_conf
 FINISHED_FOLDER = "_finished"
 BATCH_COLUMN = "batch"
 STAGING_FOLDER = "_staging"
+#: Column that an upserted table is partitioned by; the number of parts follows.
+ID_PART = "id_part_of_"
 
 
 def finished_batches(spark: SparkSession, output_base: str) -> set[str]:
@@ -105,9 +109,12 @@ def incremental_triage(
     table_format: str = "parquet",
     writer: Writer = write_table,
     clock=None,
+    at_a_time: int = 4,
 ) -> DataFrame:
     """Append every unfinished file of ``source`` in path order; returns the audit of the four tables.
 
+    Batches share no folder, so ``at_a_time`` of them are written together. If
+    one fails, those already begun are finished and the rest left to a restart.
     Without ``schema``, one is inferred over all the new files. New columns are
     added to the tables; a column whose type differs from the stored one is
     refused before anything is written.
@@ -118,11 +125,16 @@ def incremental_triage(
         schema = schema or scan_json(spark, [file for file, _ in files]).schema
         flat = enrich(flatten_logs(scan_json(spark, files[0][0], schema)), run_instant(None), rules)
         check_appendable(spark, output_base, flat.schema, table_format)
-    for file, name in files:
+
+    def append(file: str, name: str) -> None:
         append_batch(
             flatten_logs(scan_json(spark, [file], schema)), output_base, name,
             rules=rules, table_format=table_format, writer=writer, instant=clock() if clock else None,
         )
+
+    with ThreadPoolExecutor(at_a_time) as pool:
+        for _ in pool.map(lambda batch: append(*batch), files):
+            pass
     return audit_tables(spark, output_base, table_format=table_format)
 
 
@@ -134,24 +146,40 @@ def upsert_all_logs(
     instant: dt.datetime | None = None,
     rules: TriageRules = DEFAULT_RULES,
     table_format: str = "parquet",
+    id_parts: int = 32,
 ) -> DataFrame:
     """Merge new flat records into ``all_logs`` by log_id, keeping each record's latest version.
 
-    Without a transactional table format the merge is a rewrite: stored and
-    new rows are unioned, reduced to one row per log_id (latest ingested_at),
-    written to a staging folder of this run and then copied over ``all_logs``.
-    The staging folder is removed afterwards. The tier tables are not changed;
-    run the triage again to bring them up to date.
+    The table is stored in ``id_parts`` folders by a hash of log_id, and only
+    the folders that an update falls into are read, merged (latest ingested_at)
+    and replaced, after all of them are written. Choose more parts for a larger
+    table; a stored table keeps its number. A table that was written another way
+    is rewritten whole, once, by way of a staging folder of this run. The tier
+    tables are not changed; run the triage again to bring them up to date.
     """
     path = join_path(output_base, ALL_LOGS_TABLE)
     new = enrich(flatten_logs(updates), run_instant(instant), rules)
-    if path_exists(spark, path):
-        current = scan_table(spark, path, table_format)
-        merged = dedupe_log_records(current.unionByName(new, allowMissingColumns=True))
+    current = scan_table(spark, path, table_format) if path_exists(spark, path) else None
+    part = next((c for c in current.columns if c.startswith(ID_PART)), None) if current is not None else None
+
+    in_parts = part is not None
+    part = part or f"{ID_PART}{id_parts}"
+    of_id = F.pmod(F.xxhash64("log_id"), F.lit(int(part.removeprefix(ID_PART)))).cast("int")
+
+    def write(rows: DataFrame, replaced: str) -> None:
+        # Rebalancing cuts large parts and joins small ones, so files have a sensible size whatever the table's.
+        writer = rows.withColumn(part, of_id).hint("rebalance", part).write.format(table_format_name(spark, table_format))
+        writer.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(part).save(path)
+
+    if in_parts:
+        touched = [r[0] for r in new.select(of_id).distinct().collect()]
+        stored = current.filter(F.col(part).isin(touched)).drop(part)
+        write(dedupe_log_records(stored.unionByName(new, allowMissingColumns=True)), "dynamic")
+    elif current is None:
+        write(dedupe_log_records(new), "static")
     else:
-        merged = dedupe_log_records(new)
-    staging = join_path(output_base, f"{STAGING_FOLDER}/upsert-{uuid.uuid4().hex[:12]}")
-    write_table(merged, staging, "overwrite", table_format)
-    write_table(scan_table(spark, staging, table_format), path, "overwrite", table_format)
-    delete_path(spark, staging)
-    return scan_table(spark, path, table_format)
+        staging = join_path(output_base, f"{STAGING_FOLDER}/upsert-{uuid.uuid4().hex[:12]}")
+        write_table(dedupe_log_records(current.unionByName(new, allowMissingColumns=True)), staging, "overwrite", table_format)
+        write(scan_table(spark, staging, table_format), "static")
+        delete_path(spark, staging)
+    return scan_table(spark, path, table_format).drop(part)

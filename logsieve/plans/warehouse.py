@@ -225,12 +225,14 @@ def validate_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes clean and quarantined tables; returns the quarantined rows with their reason."""
-    base = run_folder(spark, "quarantine")
-    clean, bad = quality.split_quarantine(_logs(spark, tables_dir))
-    write_table(clean, join_path(base, "clean_logs"))
-    write_table(bad, join_path(base, "quarantined_logs"))
-    return scan_table(spark, join_path(base, "quarantined_logs"))
+    """Writes clean and quarantined rows apart, in one pass; returns the quarantined rows with their reason.
+
+    Each side has its own folder, ``quarantined=false`` and ``quarantined=true``, which reads as a table.
+    """
+    tagged = quality.with_quarantine_reason(_logs(spark, tables_dir))
+    out = join_path(run_folder(spark, "quarantine"), "log_records")
+    tagged.write.partitionBy("quarantined").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out).filter("quarantined").drop("quarantined")
 
 
 def export_page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,13 +262,14 @@ def trace_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incident likelihood per distinct log_id; the held-out AUC is logged."""
+    """Incident likelihood per distinct log_id; a ``metrics`` table in the run's folder has the held-out AUC."""
     labels = read_named_table(spark, tables_dir, TRIAGE_LABELS)
     model = models.incident_classifier(_logs(spark, tables_dir), labels)
-    log.info(
-        "incident classifier: held-out AUC %s (keyword flag %s) on %d held-out ids, %d training ids",
-        model.heldout_auc, model.keyword_auc, model.heldout_count, model.train_count,
-    )
+    metrics = [(model.heldout_auc, model.keyword_auc, model.heldout_count, model.train_count)]
+    out = join_path(run_folder(spark, "incident-classifier"), "metrics")
+    columns = "heldout_auc double, keyword_auc double, heldout_count long, train_count long"
+    write_table(spark.createDataFrame(metrics, columns), out)
+    log.info("incident classifier: held-out AUC %s (keyword flag %s), stored in %s", *metrics[0][:2], out)
     return model.scores
 
 

@@ -8,8 +8,8 @@ started again without losing or repeating rows:
   the four tier tables through ``foreachBatch``, in folders of its own, so a
   replayed batch replaces itself.
 * ``streaming_tier_counts``: running totals in the state store.
-* ``streaming_dedupe_log_id``: the first arrival of each log_id, kept in the
-  state store across restarts, written by the exactly-once file sink.
+* ``streaming_dedupe_log_id``: the earliest-ingested row of each log_id, kept in
+  the state store across restarts.
 * ``streaming_windowed_critical_counts`` and ``streaming_pod_error_sessions``:
   event-time windows and sessions with a watermark, late rows dropped.
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,42 +146,6 @@ def streaming_tier_counts(
     return scan_table(spark, output).drop("batch_id") if wait else query
 
 
-def _first_arrival(key, frames, state):
-    """Keyed state step: pass on an id's earliest-ingested row the first time the id arrives.
-
-    The state holds the ingested_at (epoch microseconds) of the row passed
-    on. Later rows of the id are dropped, unless a later file brings a copy
-    ingested earlier than that row: the earlier copy is then passed on as a
-    correction, so the id's first arrival stays the one that reached the
-    pipeline first. The id's rows come in Arrow-sized chunks and only the
-    best row so far is held, so a hot id costs one chunk of memory, not all
-    of its rows.
-    """
-    import pandas as pd
-
-    def micros(value):
-        return None if pd.isna(value) else int(pd.Timestamp(value).value // 1000)
-
-    best = None
-    best_micros = None
-    for chunk in frames:
-        if chunk.empty:
-            continue
-        times = chunk["ingested_at"]
-        row = chunk.iloc[[0]] if times.isna().all() else chunk.loc[[times.idxmin()]]
-        row_micros = micros(row["ingested_at"].iloc[0])
-        if best is None or (row_micros is not None and (best_micros is None or row_micros < best_micros)):
-            best, best_micros = row, row_micros
-    if best is None:
-        return
-    if state.exists:
-        (seen_micros,) = state.get
-        if best_micros is None or (seen_micros is not None and best_micros >= seen_micros):
-            return
-    state.update((best_micros,))
-    yield best
-
-
 def streaming_dedupe_log_id(
     spark: SparkSession,
     source: str,
@@ -194,40 +158,37 @@ def streaming_dedupe_log_id(
     trigger: dict | None = None,
     wait: bool = True,
 ) -> DataFrame:
-    """Pass on each log_id once, at its first arrival, as the earliest-ingested of its rows.
-
-    Within the micro-batch in which an id first arrives, the row with the
-    smallest ``ingested_at`` is passed on. The keyed state store remembers
-    each id's passed-on ingested_at, so ids stay seen across restarts and a
-    replayed batch emits nothing twice (the file sink is exactly-once).
-    Only a copy ingested earlier than the one passed on, arriving in a later
-    file, is passed on again as a correction; reading the output keeps the
-    earliest row per id, so the stored result is one row per id. Only ids
-    are shuffled to the state operator's partitions, and each id's rows of
-    one batch are handled together, so a hot id never collects more than
-    its own batch's rows.
+    """Pass on each log_id when it is new, and again when a copy arrives that was ingested earlier.
+
+    The state store keeps each id's earliest-ingested row, so ids stay seen
+    across restarts. After every micro-batch the rows kept for the ids in it are
+    written to a folder named after the stream and the batch, which a replay
+    replaces. Reading the output keeps the earliest row per id, so the stored
+    result is one row per id. Copies of an id are reduced before the shuffle.
+    For very many ids, keep the state in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
     stream = read_export_stream(spark, source, schema, file_format=file_format,
                                 max_files_per_trigger=max_files_per_trigger)
-    cols = stream.select("log_id", "ingested_at", "level", "message").filter(F.col("log_id").isNotNull())
-    first = cols.groupBy("log_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="log_id string, ingested_at timestamp, level string, message string",
-        stateStructType="ingested_micros long",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    query = _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint,
-                 trigger, wait)
+    kept = stream.filter(F.col("log_id").isNotNull()).groupBy("log_id").agg(_earliest().alias("kept"))
+    started: Future[str] = Future()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("log_id", "kept.ingested_at", "kept.level", "kept.message")
+        write_table(rows, join_path(output, f"batch={started.result()}-{batch_id:012d}"), "overwrite")
+
+    query = _run(kept.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger, wait, started)
     return earliest_per_id(spark.read.parquet(output)) if wait else query
 
 
+def _earliest() -> Column:
+    """The earliest-ingested row of a group; rows without an instant come last."""
+    return F.min(F.struct(F.col("ingested_at").isNull().alias("undated"), "ingested_at", "level", "message"))
+
+
 def earliest_per_id(passed_on: DataFrame, key: str = "log_id") -> DataFrame:
     """One row per id from the dedupe output: the earliest-ingested of its passed-on rows."""
-    best = F.min(F.struct(F.col("ingested_at").isNull().alias("__late"), "ingested_at", "level", "message"))
-    return passed_on.groupBy(key).agg(best.alias("__b")).select(
-        key, "__b.ingested_at", "__b.level", "__b.message"
-    )
+    return passed_on.groupBy(key).agg(_earliest().alias("kept")).select(key, "kept.ingested_at", "kept.level", "kept.message")
 
 
 def streaming_windowed_critical_counts(

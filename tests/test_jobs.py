@@ -275,3 +275,20 @@ def test_upsert_keeps_latest_version(spark, tmp_dir):
     merged = incremental.upsert_all_logs(spark, base, update, instant=T0)
     got = {r["log_id"]: r["level"] for r in merged.collect()}
     assert got == {"a": "ERROR", "b": "INFO", "c": "WARN"}
+
+
+def test_upserts_replace_only_the_parts_they_touch(spark, tmp_dir):
+    rows = lambda ids, level, day: spark.createDataFrame(
+        [(i, level, "m", "t", "p", dt.datetime(2026, 1, day)) for i in ids],
+        "log_id string, level string, message string, time string, k8s_pod_name string, ingested_at timestamp",
+    )
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(os.path.join(tmp_dir, "all_logs")) for f in names if f.endswith(".parquet")}
+    ids = [f"id{k}" for k in range(100)]
+    incremental.upsert_all_logs(spark, tmp_dir, rows(ids, "INFO", 1), instant=T0, id_parts=8)
+    before = files()
+    merged = incremental.upsert_all_logs(spark, tmp_dir, rows(ids[:1], "ERROR", 2), instant=T0)
+    assert len(before) == 8 and len(before & files()) == 7 and len(files()) == 8
+    assert {r["log_id"]: r["level"] for r in merged.collect()} == {i: "ERROR" if i == "id0" else "INFO" for i in ids}
+    merged = incremental.upsert_all_logs(spark, tmp_dir, rows(["id0", "new"], "WARN", 1).withColumn("extra", F.lit(1)), instant=T0)
+    assert {r["log_id"]: (r["level"], r["extra"]) for r in merged.collect()}["new"] == ("WARN", 1)
+    assert merged.count() == 101
