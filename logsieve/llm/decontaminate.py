@@ -7,13 +7,15 @@ of what their pointers see is equal. Sampling a few steps gives a hash that such
 runs share with a fair chance, and repeating this with fresh bits brings the
 chance of missing one below a target. Documents are hashed at every word, over
 windows as long as the items, and what collides is verified by edit distance.
+Walks take the first steps of a window and, in a second search, the last ones
+backwards, so a passage edited mostly at one end is found from the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, product
 from math import ceil, log
 
 import numpy as np
@@ -42,10 +44,18 @@ def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def _read(words: np.ndarray, backwards: bool) -> np.ndarray:
+    return words[::-1] if backwards else words
+
+
 @dataclass
 class _Family:
-    """Items that are hashed alike: by walks of ``moves.shape[1]`` steps, of which ``samples`` are kept, per repetition."""
+    """Items that are hashed alike: by walks of ``moves.shape[1]`` steps, of which ``samples`` are kept, per repetition.
+
+    ``backwards`` families read items and texts from the last word to the first.
+    """
 
+    backwards: bool
     moves: np.ndarray
     samples: np.ndarray
     windows: dict[int, int] = field(default_factory=dict)
@@ -69,10 +79,11 @@ class PassageIndex:
 
     ``share`` is the largest part of an item's words that may be edited, and
     ``recall`` the chance aimed at of finding a passage whose walk agrees with
-    the item's at 80% of the steps; an unedited passage is always found.
+    the item's at 80% of the steps, from either end; an unedited passage is
+    always found.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]], share: float = 0.2, recall: float = 0.999, seed: int = 1):
+    def __init__(self, items: list[tuple[int, str | None]], share: float = 0.2, recall: float = 0.9999, seed: int = 1):
         self.share = share
         split = [(item, (text or "").lower().split()) for item, text in items]
         split = [(item, words) for item, words in split if len(words) >= FEWEST_WORDS]
@@ -80,14 +91,15 @@ class PassageIndex:
         self.ids = [item for item, _ in split]
         self.words = [np.array([self.numbers[w] for w in words], dtype=np.int64) for _, words in split]
         self.different = [frozenset(words.tolist()) for words in self.words]
-        repetitions = ceil(log(1 - recall) / log(1 - _AGREE**_SAMPLES))
+        repetitions = ceil(log(1 - recall) / log(1 - _AGREE**_SAMPLES) / 2)  # from each end
         draw = np.random.default_rng(seed)
         by_steps: dict[int, list[int]] = {}
         for k, words in enumerate(self.words):
             by_steps.setdefault(min(len(words), _STEPS), []).append(k)
         self.families = []
-        for steps, members in sorted(by_steps.items()):
+        for backwards, (steps, members) in product((False, True), sorted(by_steps.items())):
             family = _Family(
+                backwards,
                 draw.integers(0, 2, (repetitions, steps, len(self.numbers) + 1)),
                 np.array([draw.choice(steps, _SAMPLES, replace=False) for _ in range(repetitions)]),
             )
@@ -96,17 +108,19 @@ class PassageIndex:
                 length = len(self.words[k]) - edits
                 family.windows[edits] = min(length, family.windows.get(edits, length))
             for repetition in range(repetitions):
-                keys = np.array([family.hashes(self.words[k], np.zeros(1, dtype=np.int64), repetition)[0] for k in members])
+                keys = np.array([
+                    family.hashes(_read(self.words[k], backwards), np.zeros(1, dtype=np.int64), repetition)[0] for k in members
+                ])
                 order = np.argsort(keys, kind="stable")
                 family.keys.append(keys[order])
                 family.items.append(np.array(members)[order])
             self.families.append(family)
 
-    def _candidates(self, words: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+    def _candidates(self, words: np.ndarray, ends: np.ndarray, backwards: bool) -> set[tuple[int, int]]:
         """Items and starts that share a hash, where a window has enough words of the benchmark to hold an item."""
         unknown = np.concatenate(([0], np.cumsum(words == 0)))
         found = set()
-        for family in self.families:
+        for family in (f for f in self.families if f.backwards == backwards):
             possible = np.zeros(len(words), dtype=bool)
             for edits, length in family.windows.items():
                 if len(words) >= length:
@@ -140,27 +154,33 @@ class PassageIndex:
 
     def _find(self, texts: list[list[int]]) -> list[list[tuple[int, int, int, int]]]:
         gap = [0] * _STEPS  # walks don't run into the next text
-        words = np.fromiter(chain.from_iterable(chain(t, gap) for t in texts), dtype=np.int64)
-        after = np.cumsum([len(t) + _STEPS for t in texts], dtype=np.int64)
-        ends = np.repeat(after - _STEPS, [len(t) + _STEPS for t in texts])
+        words = np.fromiter(chain(gap, chain.from_iterable(chain(t, gap) for t in texts)), dtype=np.int64)
+        lengths = np.array([len(t) for t in texts], dtype=np.int64)
+        ends = np.cumsum(lengths + _STEPS)
+        begins = ends - lengths
         near = []
-        for item, start in self._candidates(words, ends) if len(words) else ():
-            wanted = self.words[item]
-            most = int(self.share * len(wanted))
-            window = words[start:min(start + len(wanted) + most, ends[start])]
-            if len(self.different[item].difference(window.tolist())) > most:  # each missing word takes an edit
-                continue
-            edits, length = edit_distance(wanted, window)
-            if edits <= most:
-                near.append((edits, start, length, item))
+        for backwards in (False, True):
+            # For each word, where its text ends in the direction of reading.
+            last = len(words) - begins[::-1] if backwards else ends
+            last = np.concatenate((np.zeros(_STEPS, dtype=np.int64), np.repeat(last, _read(lengths, backwards) + _STEPS)))
+            line = _read(words, backwards)
+            for item, start in self._candidates(line, last, backwards):
+                wanted = _read(self.words[item], backwards)
+                most = int(self.share * len(wanted))
+                window = line[start:min(start + len(wanted) + most, last[start])]
+                if len(self.different[item].difference(window.tolist())) > most:  # each missing word takes an edit
+                    continue
+                edits, length = edit_distance(wanted, window)
+                if edits <= most:
+                    near.append((edits, len(words) - start - length if backwards else start, length, item))
         results: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
         taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for edits, start, length, item in sorted(near):
-            text = int(np.searchsorted(after, start, "right"))
+            text = int(np.searchsorted(begins, start, "right")) - 1
             others = taken.setdefault((text, item), [])
             if all(start >= b or start + length <= a for a, b in others):
                 others.append((start, start + length))
-                results[text].append((self.ids[item], start - int(after[text]) + len(texts[text]) + _STEPS, length, edits))
+                results[text].append((self.ids[item], start - int(begins[text]), length, edits))
         return [sorted(r) for r in results]
 
 

@@ -91,6 +91,21 @@ def test_benchmark_passages_with_edits_are_found(spark):
     assert decontaminate.find_passages(table, benchmark.limit(0)).count() == 0
 
 
+def test_passages_edited_at_one_end_are_found():
+    draw = random.Random(11)
+    items = [(k, _words(draw, draw.randint(15, 60))) for k in range(200)]
+    index = decontaminate.PassageIndex(items)
+    for at_end in (False, True):
+        texts = []
+        for _, text in items:
+            words, most = text.split(), len(text.split()) // 5
+            places = range(len(words) - 2 * most, len(words), 2) if at_end else range(0, 2 * most, 2)
+            texts.append(" ".join("edited" if k in places else w for k, w in enumerate(words)) + f" {_words(draw, 30)}")
+        found = index.find([None, *texts, ""])
+        assert len(found) == len(texts) + 2 and found[0] == found[-1] == []
+        assert sum(any(hit[0] == k for hit in found[k + 1]) for k, _ in items) >= 0.98 * len(items)
+
+
 def test_edit_distance_to_a_prefix():
     item = np.array([1, 2, 3, 4])
     assert decontaminate.edit_distance(item, np.array([1, 2, 3, 4, 5])) == (0, 4)
