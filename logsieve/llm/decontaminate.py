@@ -1,21 +1,23 @@
 """Benchmark decontamination: find benchmark items in documents, edited copies included.
 
 Edit distance is turned into Hamming distance by the CGK embedding: a pointer
-walks along the words and a random bit, drawn per step and word, says whether
+walks along the words and a random bit, hashed from step and word, says whether
 it moves on. Two runs of words a few edits apart fall into step again, so most
 of what their pointers see is equal. Sampling a few steps gives a hash that such
 runs share with a fair chance, and repeating this with fresh bits brings the
-chance of missing one below a target. Documents are hashed at every word, over
-windows as long as the items, and what collides is verified by edit distance.
-Walks take the first steps of a window and, in a second search, the last ones
-backwards, so a passage edited mostly at one end is found from the other.
+chance of missing one below a target.
+
+A walk sees only a few words, so walks start at every word of an item and at
+every word of a document that could belong to one. Wherever the edits of a
+passage lie, walks over its intact parts meet. Where they do, the item is laid
+over the document and verified by edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, product
+from itertools import chain, count
 from math import ceil, log
 
 import numpy as np
@@ -26,113 +28,158 @@ from pyspark.sql import functions as F
 HIT = "array<struct<item_id: bigint, start: int, n_words: int, edits: int>>"
 FEWEST_WORDS = 5
 _SAMPLES = 5
-_STEPS = 16
+_STEPS = 15
 _BATCH_WORDS = 200_000
 _AGREE = 0.8
 
 
-def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
-    """The least number of word edits between ``item`` and a prefix of ``words``, and that prefix's length."""
+def _edits_up_to(item: np.ndarray, words: np.ndarray, anywhere: bool = False) -> np.ndarray:
+    """For each end in ``words``, the least edits between ``item`` and the words up to it, from the first or from anywhere."""
     steps = np.arange(len(words) + 1)
-    row = steps
+    row = np.zeros_like(steps) if anywhere else steps
     for k, word in enumerate(item, 1):
         best = np.empty_like(row)
         best[0] = k
         best[1:] = np.minimum(row[1:] + 1, row[:-1] + (words != word))
         row = np.minimum.accumulate(best - steps) + steps
+    return row
+
+
+def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """The least number of word edits between ``item`` and a prefix of ``words``, and that prefix's length."""
+    row = _edits_up_to(item, words)
     end = int(row.argmin())
     return int(row[end]), end
 
 
-def _read(words: np.ndarray, backwards: bool) -> np.ndarray:
-    return words[::-1] if backwards else words
+def closest_part(item: np.ndarray, words: np.ndarray, most: int) -> tuple[int, int, int] | None:
+    """Edits, start and length of the part of ``words`` closest to ``item``; None if it takes over ``most`` edits."""
+    row = _edits_up_to(item, words, anywhere=True)
+    end = int(row.argmin())
+    if row[end] > most:
+        return None
+    length = int(np.flatnonzero(_edits_up_to(item[::-1], words[:end][::-1]) == row[end])[-1])
+    return int(row[end]), end - length, length
+
+
+def _random_bits(words: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """Without end, fresh random bits for each word number, the same for equal words: one bit per step from the lowest."""
+    for block in count(seed << 20):
+        bits = (words.astype(np.uint64) + np.uint64(block << 32)) * np.uint64(0x9E3779B97F4A7C15)
+        bits = (bits ^ (bits >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        bits = (bits ^ (bits >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        bits ^= bits >> np.uint64(32)
+        for used in range(0, 64 - _STEPS, _STEPS):
+            yield (bits >> np.uint64(used)).astype(np.int64)
 
 
 @dataclass
 class _Family:
-    """Items that are hashed alike: by walks of ``moves.shape[1]`` steps, of which ``samples`` are kept, per repetition.
+    """Items that are hashed alike: by walks of equally many steps, of which ``samples`` are kept, per repetition.
 
-    ``backwards`` families read items and texts from the last word to the first.
+    ``keys`` has the sorted hashes of each repetition, ``items`` and ``places`` the item and word each walk began at.
     """
 
-    backwards: bool
-    moves: np.ndarray
     samples: np.ndarray
     windows: dict[int, int] = field(default_factory=dict)
     keys: list[np.ndarray] = field(default_factory=list)
     items: list[np.ndarray] = field(default_factory=list)
+    places: list[np.ndarray] = field(default_factory=list)
 
-    def hashes(self, words: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
-        """The sampled part of the walk that begins at each start."""
+    def hashes(self, words: np.ndarray, bits: np.ndarray, starts: np.ndarray, repetition: int) -> tuple[np.ndarray, ...]:
+        """The sampled part of the walk that begins at each start, and where the first and last words in it stand."""
         at, key = starts.copy(), np.zeros(len(starts), dtype=np.int64)
-        wanted = set(self.samples[repetition].tolist())
+        wanted, first = set(self.samples[repetition].tolist()), starts
         for step in range(max(wanted) + 1):
-            seen = words[at]
+            if step:
+                at += (bits[at] >> (step - 1)) & 1
             if step in wanted:
-                key = key * 1_000_003 + seen
-            at += self.moves[repetition, step][seen]
-        return key
+                key = key * 1_000_003 + words[at]
+            if step == min(wanted):
+                first = at.copy()
+        return key, first, at
 
 
 class PassageIndex:
     """Benchmark items prepared for search in texts.
 
     ``share`` is the largest part of an item's words that may be edited, and
-    ``recall`` the chance aimed at of finding a passage whose walk agrees with
-    the item's at 80% of the steps, from either end; an unedited passage is
-    always found.
+    ``recall`` the chance aimed at of finding a passage where one walk agrees
+    with the item's at 80% of the steps; an unedited passage is always found.
     """
 
     def __init__(self, items: list[tuple[int, str | None]], share: float = 0.2, recall: float = 0.9999, seed: int = 1):
-        self.share = share
         split = [(item, (text or "").lower().split()) for item, text in items]
         split = [(item, words) for item, words in split if len(words) >= FEWEST_WORDS]
         self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.ids = [item for item, _ in split]
         self.words = [np.array([self.numbers[w] for w in words], dtype=np.int64) for _, words in split]
+        self.lengths = np.array([len(words) for words in self.words], dtype=np.int64)
+        self.most = (share * self.lengths).astype(np.int64)
         self.different = [frozenset(words.tolist()) for words in self.words]
-        repetitions = ceil(log(1 - recall) / log(1 - _AGREE**_SAMPLES) / 2)  # from each end
+        self.repetitions = repetitions = ceil(log(1 - recall) / log(1 - _AGREE**_SAMPLES))
         draw = np.random.default_rng(seed)
+        self.seed = seed
         by_steps: dict[int, list[int]] = {}
-        for k, words in enumerate(self.words):
-            by_steps.setdefault(min(len(words), _STEPS), []).append(k)
+        for k, words in enumerate(self.words):  # 5, 10 or 15 steps, so that texts are walked three times at most
+            by_steps.setdefault(min(len(words), _STEPS) // _SAMPLES * _SAMPLES, []).append(k)
         self.families = []
-        for backwards, (steps, members) in product((False, True), sorted(by_steps.items())):
-            family = _Family(
-                backwards,
-                draw.integers(0, 2, (repetitions, steps, len(self.numbers) + 1)),
-                np.array([draw.choice(steps, _SAMPLES, replace=False) for _ in range(repetitions)]),
-            )
+        for steps, members in sorted(by_steps.items()):
+            stretch = steps // _SAMPLES  # one sample from each, since samples close together see the same word
+            family = _Family(draw.integers(0, stretch, (repetitions, _SAMPLES)) + stretch * np.arange(_SAMPLES))
             for k in members:  # items of about one length share a window: the shortest's, less what may be cut out
-                edits = int(share * len(self.words[k]))
+                edits = int(self.most[k])
                 length = len(self.words[k]) - edits
                 family.windows[edits] = min(length, family.windows.get(edits, length))
-            for repetition in range(repetitions):
-                keys = np.array([
-                    family.hashes(_read(self.words[k], backwards), np.zeros(1, dtype=np.int64), repetition)[0] for k in members
-                ])
-                order = np.argsort(keys, kind="stable")
+            line = np.concatenate([np.append(self.words[k], [0] * _STEPS) for k in members])
+            lengths = np.array([len(self.words[k]) for k in members])
+            ends = np.cumsum(lengths + _STEPS) - _STEPS
+            starts = np.flatnonzero(line)
+            member = np.repeat(np.arange(len(members)), lengths)
+            # One or two words are too common to search for, unless edits may leave no three in a row.
+            most = self.most[members]
+            reach = np.minimum(2, np.ceil((lengths - most) / (most + 1)).astype(np.int64) - 1)
+            for repetition, bits in zip(range(repetitions), _random_bits(line, seed)):
+                keys, first, last = family.hashes(line, bits, starts, repetition)
+                useful = np.flatnonzero((last < ends[member]) & (last - first >= reach[member]))
+                order = useful[np.argsort(keys[useful], kind="stable")]
                 family.keys.append(keys[order])
-                family.items.append(np.array(members)[order])
+                family.items.append(np.array(members)[member[order]])
+                family.places.append((starts - (ends - lengths)[member])[order])
             self.families.append(family)
 
-    def _candidates(self, words: np.ndarray, ends: np.ndarray, backwards: bool) -> set[tuple[int, int]]:
-        """Items and starts that share a hash, where a window has enough words of the benchmark to hold an item."""
+    def _candidates(self, words: np.ndarray, begins: np.ndarray) -> set[tuple[int, int, int]]:
+        """Text (by number in ``begins``), item and where the item would begin, for walks that share a hash.
+
+        Walks begin at the words of windows with enough words of the benchmark to hold an item.
+        """
         unknown = np.concatenate(([0], np.cumsum(words == 0)))
-        found = set()
-        for family in (f for f in self.families if f.backwards == backwards):
-            possible = np.zeros(len(words), dtype=bool)
+        walks = []
+        for family in self.families:
+            change = np.zeros(len(words) + 1, dtype=np.int64)
             for edits, length in family.windows.items():
                 if len(words) >= length:
-                    possible[:len(words) - length + 1] |= unknown[length:] - unknown[:-length] <= edits
-            starts = np.flatnonzero(possible)
-            starts = starts[starts < ends[starts]]
-            for repetition, (keys, items) in enumerate(zip(family.keys, family.items)):
-                hashes = family.hashes(words, starts, repetition)
+                    possible = unknown[length:] - unknown[:-length] <= edits
+                    change[:len(possible)] += possible
+                    change[length:length + len(possible)] -= possible
+            walks.append(np.flatnonzero((np.cumsum(change[:-1]) > 0) & (words > 0)))
+        found = set()
+        for repetition, bits in zip(range(self.repetitions), _random_bits(words, self.seed)):
+            for family, starts in zip(self.families, walks):
+                keys = family.keys[repetition]
+                hashes, _, _ = family.hashes(words, bits, starts, repetition)
                 first = np.searchsorted(keys, hashes)
-                for k in np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == hashes):
-                    same = items[first[k]:np.searchsorted(keys, hashes[k], "right")]
-                    found.update((int(item), int(starts[k])) for item in same)
+                hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == hashes)
+                first = first[hits]
+                same = np.searchsorted(keys, hashes[hits], "right") - first
+                entry = np.repeat(first - np.cumsum(same) + same, same) + np.arange(same.sum())
+                start, item = np.repeat(starts[hits], same), family.items[repetition][entry]
+                begin, length, most = start - family.places[repetition][entry], self.lengths[item], self.most[item]
+                # Edits move either end by ``most`` at the most, so what lies between is in the passage.
+                inner = np.clip(np.stack((begin + most, begin + length - most)), 0, len(words))
+                fits = unknown[inner[1]] - unknown[inner[0]] <= most
+                text = np.searchsorted(begins, start[fits], "right") - 1
+                found.update(zip(text.tolist(), item[fits].tolist(), begin[fits].tolist()))
         return found
 
     def find(self, texts: Iterable[str | None]) -> list[list[tuple[int, int, int, int]]]:
@@ -158,21 +205,21 @@ class PassageIndex:
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         ends = np.cumsum(lengths + _STEPS)
         begins = ends - lengths
-        near = []
-        for backwards in (False, True):
-            # For each word, where its text ends in the direction of reading.
-            last = len(words) - begins[::-1] if backwards else ends
-            last = np.concatenate((np.zeros(_STEPS, dtype=np.int64), np.repeat(last, _read(lengths, backwards) + _STEPS)))
-            line = _read(words, backwards)
-            for item, start in self._candidates(line, last, backwards):
-                wanted = _read(self.words[item], backwards)
-                most = int(self.share * len(wanted))
-                window = line[start:min(start + len(wanted) + most, last[start])]
-                if len(self.different[item].difference(window.tolist())) > most:  # each missing word takes an edit
-                    continue
-                edits, length = edit_distance(wanted, window)
-                if edits <= most:
-                    near.append((edits, len(words) - start - length if backwards else start, length, item))
+        line, near, exact = words.tolist(), set(), {}
+        for text, item, begin in self._candidates(words, begins):
+            wanted = self.words[item]
+            most = int(self.most[item])
+            if any(abs(begin - start) <= most for start in exact.get((text, item), ())):
+                continue
+            first, last = max(begin - most, int(begins[text])), min(begin + len(wanted) + most, int(ends[text]))
+            if len(self.different[item].difference(line[first:last])) > most:  # each missing word takes an edit
+                continue
+            part = closest_part(wanted, words[first:last], most)
+            if part:
+                edits, start, length = part
+                near.add((edits, first + start, length, item))
+                if edits == 0:
+                    exact.setdefault((text, item), set()).add(first + start)
         results: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
         taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for edits, start, length, item in sorted(near):

@@ -106,6 +106,24 @@ def test_passages_edited_at_one_end_are_found():
         assert sum(any(hit[0] == k for hit in found[k + 1]) for k, _ in items) >= 0.98 * len(items)
 
 
+def test_passages_edited_or_cut_at_both_ends_are_found():
+    draw = random.Random(12)
+    items = [(k, _words(draw, draw.randint(20, 120))) for k in range(200)]
+    index = decontaminate.PassageIndex(items)
+    for put in ("edited", ""):
+        texts = []
+        for _, text in items:
+            words, each = text.split(), len(text.split()) // 10
+            ends = [put] * each
+            texts.append(" ".join([_words(draw, 30), *ends, *words[each:-each], *ends, _words(draw, 30)]))
+        found = index.find(texts)
+        assert all([hit[0] for hit in hits] == [k] for (k, _), hits in zip(items, found))
+        for (_, text), [(_, start, length, edits)] in zip(items, found):
+            each, kept = len(text.split()) // 10, len(text.split()) - 2 * (len(text.split()) // 10)
+            intact = 30 + (each if put else 0)
+            assert edits <= 2 * each and start <= intact and start + length >= intact + kept
+
+
 def test_edit_distance_to_a_prefix():
     item = np.array([1, 2, 3, 4])
     assert decontaminate.edit_distance(item, np.array([1, 2, 3, 4, 5])) == (0, 4)
