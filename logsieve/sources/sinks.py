@@ -91,7 +91,8 @@ def write_table(
                 raise SchemaConflictError(f"append to {path} refused; conflicting columns: {'; '.join(conflicts)}")
     if m == "overwrite" and exists:
         inside = qualified(spark, path).rstrip("/") + "/"
-        if any(qualified(spark, file).startswith(inside) for file in df.inputFiles()[:1000]):
+        folders = {file.rsplit("/", 1)[0] for file in df.inputFiles()}  # far fewer than files
+        if any(f"{qualified(spark, folder)}/".startswith(inside) for folder in folders):
             raise ValueError(f"overwriting {path} would delete the files it is read from")
     writer = df.write.format(table_format_name(spark, table_format)).mode(m if m != "errorifexists" else "error")
     if m == "overwrite":

@@ -292,3 +292,17 @@ def test_upserts_replace_only_the_parts_they_touch(spark, tmp_dir):
     merged = incremental.upsert_all_logs(spark, tmp_dir, rows(["id0", "new"], "WARN", 1).withColumn("extra", F.lit(1)), instant=T0)
     assert {r["log_id"]: (r["level"], r["extra"]) for r in merged.collect()}["new"] == ("WARN", 1)
     assert merged.count() == 101
+
+
+def test_overwrite_of_its_own_input_is_refused_among_many_files(spark, tmp_dir, monkeypatch):
+    table, other = f"{tmp_dir}/table", f"{tmp_dir}/table-2"
+    for path in (table, other):
+        spark.range(5).write.parquet(path)
+    stored = spark.read.parquet(table)
+    files = [f"file:///elsewhere/day={k % 7}/part-{k}.parquet" for k in range(3000)]  # made up, listed before the table's
+    listed = type(stored).inputFiles
+    monkeypatch.setattr(type(stored), "inputFiles", lambda df: files + listed(df))
+    with pytest.raises(ValueError, match="would delete"):
+        sinks.write_table(stored, table)
+    assert spark.read.parquet(table).count() == 5
+    assert sinks.write_table(stored, other) == "written"
