@@ -122,12 +122,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` count as one document, and one of them stays.
-    Rows without a ``doc_id`` all stay: nothing tells them apart.
+    Rows without a ``doc_id`` come last, and among rows that share one, or have
+    none, the text's digest decides. So a text is never lost to another that
+    merely has the same ``doc_id``.
     """
-    groups = near_duplicate_groups(docs, shingle, max_distance)
-    chosen = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    prints = with_fingerprint(docs.select("doc_id", "text"), shingle).select("fingerprint", row.alias("row"))
+    classes = prints.groupBy("fingerprint").agg(F.min("row").alias("row")).checkpoint()
+    labels = connected_components(close_pairs(classes.select("fingerprint"), max_distance))
+    linked = classes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    chosen = linked.groupBy(F.coalesce("label", "fingerprint")).agg(F.min("row").alias("row")).select("row.id", "row.digest")
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), digest.alias("own_digest"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_digest") == F.col("digest"))
+    return whole.join(chosen, same, "left_semi").dropDuplicates(["own_id", "own_digest"]).select("doc.*")

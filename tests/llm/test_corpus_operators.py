@@ -66,6 +66,14 @@ def test_groups_match_brute_force(docs):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    draw = random.Random(6)
+    a, b, c, d = (_words(draw, 60) for _ in range(4))
+    rows = [(1, a, "s"), (2, b, "s"), (2, a, "s"), (None, a, "s"), (None, c, "s"), (None, c, "t"), (None, d, "s"), (3, b, "s"), (3, b, "s")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (None, c), (None, d)])
+
+
 def test_benchmark_passages_with_edits_are_found(spark):
     draw = random.Random(9)
     items = [(k, _words(draw, draw.randint(8, 60))) for k in range(60)] + [(90, None), (91, ""), (92, "too short")]
