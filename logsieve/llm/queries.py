@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.llm import (
-    decontaminate, language, mixing, page_layouts, page_text, quality, secret_scan, sharding, simhash, url_reputation, wordpiece,
+    decontaminate, language, mixing, page_layouts, page_text, quality, secret_scan, sharding, simhash, token_alignment,
+    url_reputation, wordpiece,
 )
 
 SHARDS = 16
@@ -105,3 +106,12 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     shown = F.regexp_extract(url_reputation.path_of(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
     pages = _table(spark, tables, "pages").select("page_id", "url", F.nullif(shown, F.lit("")).cast("long").alias("shown"))
     return url_reputation.judge_urls(pages.join(labels, "shown", "left"), URL_RULES)
+
+
+def token_links(spark: SparkSession, tables: str) -> DataFrame:
+    """How two tokenizers cut every document, and how well their links are borne out by all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_corpus(
+        _table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
+    return token_alignment.alignment_scores(aligned, token_alignment.pair_counts(aligned))
