@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from logsieve.llm import (
     decontaminate, language, mixing, page_layouts, page_text, quality, secret_scan, sharding, simhash, token_alignment,
-    url_reputation, wordpiece,
+    url_reputation, web_archive, wordpiece,
 )
+from logsieve.plans.workspace import run_folder
+from logsieve.sources.readers import join_path
 
 SHARDS = 16
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -115,3 +117,11 @@ def token_links(spark: SparkSession, tables: str) -> DataFrame:
         _table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     )
     return token_alignment.alignment_scores(aligned, token_alignment.pair_counts(aligned))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The WARC record of every page: archived with equal payloads stored once, written to WARC files, and read back."""
+    folder = run_folder(spark, "web-archive")
+    web_archive.archive_pages(_table(spark, tables, "pages"), join_path(folder, "archive"))
+    web_archive.write_files(web_archive.restore(spark, join_path(folder, "archive")), join_path(folder, "files"))
+    return web_archive.described_pages(web_archive.read_files(spark, join_path(folder, "files")))
