@@ -1,8 +1,8 @@
 """Web archives (WARC) whose payloads are stored once, under a digest of their bytes.
 
-An archive is a folder of two tables. ``payloads`` holds every distinct payload
-under its SHA-256; ``heads`` holds each record's exact headers and the digest of
-its payload. Joining them gives back the original records byte for byte, and the
+An archive is a folder of two tables. ``payloads`` holds every distinct payload,
+compressed, under its SHA-256; ``heads`` holds each record's exact headers and the
+digest of its payload. Joining them gives back the original records byte for byte, and the
 digest of every payload is checked on the way. ``write_files`` and
 ``read_files`` exchange records with other tools as WARC 1.1 files.
 
@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from itertools import groupby
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +87,20 @@ def _page_heads(captures: DataFrame, least_bytes: int, captured: str) -> DataFra
     )
 
 
+def _packed(payloads: pa.Array) -> pa.Array:
+    compressor = zstandard.ZstdCompressor()
+    return pa.array([compressor.compress(p.as_py()) for p in payloads], pa.binary())
+
+
+def _unpacked(payloads: pa.Array) -> pa.Array:
+    decompressor = zstandard.ZstdDecompressor()
+    return pa.array([decompressor.decompress(p.as_py()) for p in payloads], pa.binary())
+
+
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Write both tables; of equal payloads, one from each task is shuffled and one is kept."""
-    payloads.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(join_path(folder, "payloads"))
+    packed = payloads.select("digest", F.arrow_udf(_packed, "binary")("payload").alias("packed"))
+    packed.groupBy("digest").agg(F.first("packed").alias("packed")).write.parquet(join_path(folder, "payloads"))
     heads.write.parquet(join_path(folder, "heads"))
 
 
@@ -123,9 +135,9 @@ def restore(spark: SparkSession, folder: str) -> DataFrame:
     intact = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")
     )
-    checked = payloads.select("digest", intact.alias("payload"))
+    stored = heads.filter("digest IS NOT NULL").join(payloads, "digest").select("head", "digest", F.arrow_udf(_unpacked, "binary")("packed").alias("payload"))
     without = heads.filter("digest IS NULL").select("head", F.lit(b"").alias("payload"))
-    return heads.filter("digest IS NOT NULL").join(checked, "digest").select("head", "payload").union(without)
+    return stored.select("head", intact.alias("payload")).union(without)
 
 
 def write_files(records: DataFrame, folder: str) -> None:

@@ -9,6 +9,8 @@ import hashlib
 from collections import Counter, defaultdict
 
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from logsieve.llm import web_archive
 
@@ -80,7 +82,7 @@ def test_plain_files_are_put_in_order(spark, tmp_dir):
 def test_damage_is_noticed(spark, tmp_dir):
     archive_and_read(spark, tmp_dir, [(1, "u", "good")])
     spark.read.parquet(f"{tmp_dir}/archive/heads").write.parquet(f"{tmp_dir}/bad/heads")
-    spark.read.parquet(f"{tmp_dir}/archive/payloads").selectExpr("digest", "binary('bad') AS payload").write.parquet(f"{tmp_dir}/bad/payloads")
+    spark.read.parquet(f"{tmp_dir}/archive/payloads").withColumn("packed", F.lit(zstandard.compress(b"bad"))).write.parquet(f"{tmp_dir}/bad/payloads")
     with pytest.raises(Exception, match="damaged payload"):
         web_archive.restore(spark, f"{tmp_dir}/bad").collect()
     with pytest.raises(ValueError, match="cut off"):
