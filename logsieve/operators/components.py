@@ -13,11 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     repeated and reversed edges are fine. Returned: ``node``, ``label``, one
     row per node of an edge that joins two different nodes.
 
-    Each round merges every node into its smallest neighbour and relabels the
-    edges, so only nodes smaller than all their neighbours are left, at most
-    half of them, and the loop ends after a logarithmic number of rounds with
-    no edges. The rounds' mappings are then chained from the last to the
-    first. Every round is checkpointed, so a lost executor costs one round.
+    Each round points every node at its smallest neighbour, follows the pointers
+    to their ends and relabels the edges by them. Only nodes smaller than all
+    their neighbours are left, at most half, so a logarithmic number of rounds
+    ends with no edges. Pointers double their reach with each join, so a chain of
+    any length is followed in a logarithmic number of joins too. The rounds'
+    mappings are then chained from the last to the first. Every step is
+    checkpointed, so a lost executor costs one step.
     """
     left = edges.filter(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -25,12 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds: list[DataFrame] = []
     while not left.isEmpty():
         both = left.union(left.select("dst", "src"))
-        merged = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near")).select(
+        step = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near")).select(
             "node", F.least("node", "near").alias("into")
         ).checkpoint()
-        # One jump: where the node merged into has itself merged further, follow it.
-        step = merged.join(merged.select(F.col("node").alias("into"), F.col("into").alias("further")), "into", "left")
-        step = step.select("node", F.coalesce("further", "into").alias("into")).checkpoint()
+        followed = False
+        while not followed:
+            ends = step.select(F.col("node").alias("into"), F.col("into").alias("further"))
+            moved = (F.col("further") != F.col("into")).alias("moved")
+            jumped = step.join(ends, "into").select("node", F.col("further").alias("into"), moved).checkpoint()
+            step, followed = jumped.select("node", "into"), jumped.filter("moved").isEmpty()
         left = (
             left.join(step.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
             .join(step.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")

@@ -1,10 +1,11 @@
-"""Trace fan-out and incident grouping over critical-tier rows."""
+"""Trace fan-out, failure origins and incident grouping over critical-tier rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.functions.columns import parse_event_time
 from logsieve.functions.rules import DEFAULT_RULES, TriageRules
 from logsieve.operators.routing import route_critical
 from logsieve.operators.reports import tier_count_columns
@@ -28,6 +29,26 @@ def trace_error_fanout(df: DataFrame, rules: TriageRules = DEFAULT_RULES) -> Dat
     )
 
 
+def failure_propagation(df: DataFrame, rules: TriageRules = DEFAULT_RULES, time_column: str = "time") -> DataFrame:
+    """How often failures that began in one service reached another.
+
+    A trace's failure begins in the service of its earliest critical-tier row by
+    event time, the smallest name where several tie. Every other service with
+    such a row in the trace was reached. Returned: origin_service,
+    affected_service, trace_count, one row per pair that occurs. Rows without a
+    trace, a service or a readable event time say nothing. Rows are first
+    reduced to one per trace and service, so a busy trace is never gathered.
+    """
+    failing = route_critical(df, rules).filter(F.col("trace_id").isNotNull() & F.col("service").isNotNull())
+    began = failing.select("trace_id", "service", parse_event_time(F.col(time_column)).alias("__at")).filter("__at IS NOT NULL")
+    reached = began.groupBy("trace_id", "service").agg(F.min("__at").alias("__at"))
+    origins = began.groupBy("trace_id").agg(F.min(F.struct("__at", "service")).alias("__first"))
+    pairs = reached.join(origins, "trace_id").filter(F.col("service") != F.col("__first.service"))
+    return pairs.groupBy(F.col("__first.service").alias("origin_service"), F.col("service").alias("affected_service")).agg(
+        F.count(F.lit(1)).alias("trace_count")
+    )
+
+
 def trace_incident_groups(
     df: DataFrame,
     rules: TriageRules = DEFAULT_RULES,

@@ -1,4 +1,4 @@
-"""Data-quality operators: repeats, validity rules, quarantine and export page health."""
+"""Data-quality operators: repeats, validity rules, quarantine, export page health and reconciliation of two tables."""
 
 from __future__ import annotations
 
@@ -146,3 +146,33 @@ def cross_page_duplicates(pages: DataFrame, results: str = "results", doc_key: s
         .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct(doc_key).alias("documents"))
         .filter(F.col("occurrences") > 1)
     )
+
+
+def reconcile(exported: DataFrame, stored: DataFrame, by: str = "export_file") -> DataFrame:
+    """Per value of ``by``: how many rows of ``exported`` the table ``stored`` lacks, and how many it has too many.
+
+    Rows are compared over all columns of ``exported``, text exactly and NULL
+    equal to NULL; a row that occurs n times should be stored n times. Columns
+    that only ``stored`` has are ignored. Returned: ``by``, exported_count,
+    stored_count, missing_count, extra_count, so that
+    exported - missing + extra = stored.
+
+    Both sides are counted together in one aggregation over 128-bit digests of
+    the rows, so no text is shuffled and a large file is reduced within each task.
+    """
+    columns = [F.col(f"`{c}`") for c in exported.columns]
+    # A hash passes over NULL, so the digests also read which values are there.
+    there = F.array(*[c.isNotNull() for c in columns])
+    digests = [F.xxhash64(there, *columns).alias("__a"), F.xxhash64(F.lit("second"), *reversed(columns), there).alias("__b")]
+
+    def side(rows: DataFrame, out: int, kept: int) -> DataFrame:
+        return rows.select(F.col(f"`{by}`").alias(by), *digests, F.lit(out).alias("__out"), F.lit(kept).alias("__kept"))
+
+    rows = side(exported, 1, 0).union(side(stored.select(*columns), 0, 1)).groupBy(by, "__a", "__b").agg(
+        F.sum("__out").alias("__out"), F.sum("__kept").alias("__kept")
+    )
+    return rows.groupBy(by).agg(
+        F.sum("__out").alias("exported_count"), F.sum("__kept").alias("stored_count"),
+        F.sum(F.greatest(F.col("__out") - F.col("__kept"), F.lit(0))).alias("missing_count"),
+        F.sum(F.greatest(F.col("__kept") - F.col("__out"), F.lit(0))).alias("extra_count"),
+    )

@@ -1,4 +1,4 @@
-"""Time-based reports: hourly trends, arrival spans, bursts, spikes and lateness.
+"""Time-based reports: hourly trends and sketches, arrival spans, bursts, spikes, lateness and what came before a failure.
 
 Gap-based grouping (bursts) is done without sorting a whole pod in one task:
 rows are first reduced to fixed buckets no wider than the gap, which is a
@@ -159,3 +159,76 @@ def late_arrival_report(
         )
         .filter(F.col("parsed_count") > 0)
     )
+
+
+def last_good_log_before_failure(
+    df: DataFrame, rules: TriageRules = DEFAULT_RULES, ts_column: str = "ingested_at", stretch_seconds: int = 60
+) -> DataFrame:
+    """For every critical-tier row, the last row outside that tier that its pod wrote strictly before it.
+
+    Returned: log_id, k8s_pod_name, ``ts_column``, good_log_id, good_message,
+    good_ingested_at; the last three are NULL where there is no earlier row.
+    Of good rows at the same instant, the one with the smallest log_id, then
+    message, counts (NULL first). Rows without a pod are left out; repeated
+    critical rows stay repeated.
+
+    A pod is looked at in stretches of ``stretch_seconds``. The last good row of
+    each stretch is carried to the next ones in a window over one row per
+    stretch, so no task sorts all rows of a busy pod.
+    """
+    stretch = F.call_function("div", F.unix_micros(F.col(ts_column)), F.lit(stretch_seconds * _MICROS)).alias("__stretch")
+    is_critical = F.coalesce(rules.critical_tier(rules.keyword_flag()), F.lit(False)).alias("__critical")
+    rows = df.filter(F.col("k8s_pod_name").isNotNull()).select(
+        "k8s_pod_name", stretch, F.col(ts_column).alias("__at"), "log_id", "message", is_critical
+    )
+    place = ["k8s_pod_name", "__stretch"]
+
+    good = rows.filter(~F.col("__critical") & F.col("__at").isNotNull()).groupBy(*place, "__at").agg(
+        F.min(F.struct("log_id", "message")).alias("__row")
+    ).select(*place, F.struct("__at", "__row").alias("__good"))
+    failed = rows.filter("__critical").select(*place, "__at", "log_id")
+
+    summary = good.groupBy(*place).agg(F.max("__good").alias("__good")).unionByName(
+        failed.filter("__at IS NOT NULL").select(*place).distinct().withColumn("__good", F.lit(None))
+    ).groupBy(*place).agg(F.max("__good").alias("__good"))
+    before = Window.partitionBy("k8s_pod_name").orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*place, F.last("__good", ignorenulls=True).over(before).alias("__good")).filter("__good IS NOT NULL")
+
+    # At one instant failures come first, so that only earlier good rows count.
+    events = failed.withColumn("__good", F.lit(None)).unionByName(good.unionByName(carried).select(
+        *place, F.col("__good.__at").alias("__at"), F.lit(None).cast("string").alias("log_id"), "__good"
+    ))
+    so_far = Window.partitionBy(*place).orderBy("__at", F.col("__good").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = events.select("*", F.last("__good", ignorenulls=True).over(so_far).alias("__last")).filter("__good IS NULL")
+    return found.select(
+        "log_id", "k8s_pod_name", F.col("__at").alias(ts_column), F.col("__last.__row.log_id").alias("good_log_id"),
+        F.col("__last.__row.message").alias("good_message"), F.col("__last.__at").alias("good_ingested_at"),
+    )
+
+
+def hourly_sketches(
+    df: DataFrame, columns: tuple[str, ...] = ("k8s_pod_name", "trace_id"), ts_column: str = "ingested_at", lg_k: int = 14
+) -> DataFrame:
+    """One row per UTC hour with a sketch of each column's distinct values, of at most 2**lg_k bytes and a little more.
+
+    The sketches' standard error is about 0.8% for the default. NULL values are
+    not counted, nor are rows without a time.
+    """
+    timed = df.filter(F.col(ts_column).isNotNull())
+    return timed.groupBy(hour_start(F.col(ts_column)).alias("hour_start")).agg(*[F.hll_sketch_agg(c, F.lit(lg_k)).alias(c) for c in columns])
+
+
+def distinct_in_ranges(sketches: DataFrame, names: dict[str, str], hours: int = 24) -> DataFrame:
+    """Estimated distinct values in the ``hours`` before the end of every hour, from stored hourly sketches alone.
+
+    ``names`` maps the sketched columns to those of the result. Returned:
+    range_end, one row per hour from the first to the last, then the estimates.
+    """
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    span = sketches.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).filter("first IS NOT NULL")
+    ends = span.select(F.explode(F.sequence(F.col("first") + one_hour, F.col("last") + one_hour, one_hour)).alias("range_end"))
+    later = F.transform(F.sequence(F.lit(1), F.lit(hours)), lambda h: F.timestamp_micros(F.unix_micros("hour_start") + h * F.lit(3600 * _MICROS)))
+    merged = sketches.withColumn("range_end", F.explode(later)).groupBy("range_end").agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(out) for c, out in names.items()]
+    )
+    return ends.join(merged, "range_end", "left").select("range_end", *[F.coalesce(out, F.lit(0).cast("long")).alias(out) for out in names.values()])

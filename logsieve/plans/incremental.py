@@ -74,14 +74,16 @@ def append_batch(
     table_format: str = "parquet",
     writer: Writer = write_table,
     instant: dt.datetime | None = None,
+    within: str = "",
 ) -> None:
     """Stamp, flag and route flat ``rows`` into the batch's folder of each table, then mark the batch finished.
 
     The tier tables are filled from what ``all_logs`` got, and a tier without
-    rows gets no folder.
+    rows gets no folder. ``within`` names a folder, with a slash, between each
+    table and its batches.
     """
     spark = rows.sparkSession
-    folder = lambda table: join_path(output_base, f"{table}/{BATCH_COLUMN}={batch}")
+    folder = lambda table: join_path(output_base, f"{table}/{within}{BATCH_COLUMN}={batch}")
     enriched = enrich(rows, run_instant(instant), rules)
     writer(enriched, folder(ALL_LOGS_TABLE), "overwrite", table_format)
     stored = spark.read.schema(enriched.schema).format(table_format_name(spark, table_format)).load(folder(ALL_LOGS_TABLE))

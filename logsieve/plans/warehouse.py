@@ -251,12 +251,29 @@ def convert_parquet_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert.convert_to_table(spark, join_path(tables_dir, f"{LOG_RECORDS}.parquet"), dest)
 
 
+# -- around failures and over ranges of hours -----------------------------------
+
+def last_good_log_before_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.last_good_log_before_failure(_logs(spark, tables_dir))
+
+
+def hourly_pod_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores one sketch of pods and traces per hour; returns the estimates of every 24 hours, made from those alone."""
+    out = join_path(run_folder(spark, "hourly-sketches"), "hourly_sketches")
+    write_table(timeline.hourly_sketches(_logs(spark, tables_dir)), out)
+    return timeline.distinct_in_ranges(scan_table(spark, out), {"k8s_pod_name": "approx_pods", "trace_id": "approx_traces"})
+
+
 # -- traces, incidents and models ---------------------------------------------
 
 def trace_error_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.trace_error_fanout(_logs(spark, tables_dir))
 
 
+def failure_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.failure_propagation(_logs(spark, tables_dir))
+
+
 def trace_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.trace_incident_groups(_logs(spark, tables_dir))
 

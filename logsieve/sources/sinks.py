@@ -68,8 +68,9 @@ def write_table(
     table_format: str = "parquet",
     *,
     options: dict | None = None,
+    partition_by: str | None = None,
 ) -> str:
-    """Write ``df`` as a table at ``path``; returns what happened.
+    """Write ``df`` as a table at ``path``, in a folder for each value of ``partition_by`` if given; returns what happened.
 
     overwrite replaces rows and schema; append adds rows after checking that
     no shared column changes type; ignore leaves an existing table alone;
@@ -99,6 +100,8 @@ def write_table(
         writer = writer.option("overwriteSchema", "true")
     if options:
         writer = writer.options(**{k: str(v) for k, v in options.items()})
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     writer.save(path)
     return "written"
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +178,46 @@ def test_connected_components_on_a_chain(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
+def test_a_long_chain_needs_few_steps(spark, monkeypatch):
+    frame = type(spark.range(1))
+    steps, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: steps.append(1) or checkpoint(df, *a))
+    chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = incidents.connected_components(chain)
+    assert len(steps) <= 15
+    assert labels.agg(F.count("node"), F.max("label")).first()[:] == (1001, 0)
+
+
+def test_components_of_a_random_graph(spark):
+    draw = random.Random(3)
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(260)]
+    label = {n: n for e in edges for n in e if e[0] != e[1]}
+    for _ in range(400):
+        for a, b in edges:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    got = {r["node"]: r["label"] for r in incidents.connected_components(spark.createDataFrame(edges, "src int, dst int")).collect()}
+    assert got == label
+
+
+def test_ranges_of_hours_are_estimated_from_sketches(spark, logs, sf001):
+    found = {r["range_end"]: r for r in warehouse.hourly_pod_sketches(spark, sf001).collect()}
+    rows = logs.select("ingested_at", "k8s_pod_name", "trace_id").toPandas()
+    hours = rows["ingested_at"].dt.floor("h")
+    assert len(found) == (hours.max() - hours.min()) / pd.Timedelta("1h") + 1
+    for end, estimate in found.items():
+        inside = rows[(hours < end) & (hours >= end - pd.Timedelta("24h"))]
+        for column, name in (("k8s_pod_name", "approx_pods"), ("trace_id", "approx_traces")):
+            exact = inside[column].nunique()
+            assert abs(estimate[name] - exact) <= math.ceil(exact * 0.05)
+
+
+def test_hours_without_rows_have_no_distinct_values(spark):
+    rows = spark.sql("SELECT timestamp_seconds(h * 3600) AS ingested_at, 'p' AS k8s_pod_name, CAST(NULL AS STRING) AS trace_id FROM VALUES (0), (5) t(h)")
+    found = timeline.distinct_in_ranges(timeline.hourly_sketches(rows), {"k8s_pod_name": "pods", "trace_id": "traces"}, hours=2)
+    assert [tuple(r)[1:] for r in found.orderBy("range_end").collect()] == [(1, 0), (1, 0), (0, 0), (0, 0), (0, 0), (1, 0)]
+
+
 @pytest.mark.skipif(not os.environ.get("TEST_DATA_DIR"), reason="needs the stored tables")
 def test_incident_classifier_beats_the_keyword_flag(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
