@@ -13,6 +13,17 @@ MAIN = (
     "{}",
 )
 
+#: How blocks of main text are set: what opens them, each block, what closes them, and how many blocks at most.
+COMMON_BLOCK = "", "<p>{}</p>", "", 1
+RARE_BLOCKS = (
+    *(("", f"<h{level}>{{}}</h{level}>", "", 1) for level in (2, 2, 3, 3, 4, 5, 6)),
+    ("<ul>", "<li>{}</li>", "</ul>", 5), ("<ol>", "<li>{}</li>", "</ol>", 5), *4 * (("<ul>", '<li><a href="/x">{}</a></li>', "</ul>", 8),),
+    ("<ul>", "<li><p>{}</p></li>", "</ul>", 3), ("", '<p><a href="/x">{}</a></p>', "", 2), ("", '<h3><a href="/x">{}</a></h3>', "", 1),
+    ("<blockquote>", "<p>{}</p>", "</blockquote>", 2), ("", "<blockquote>{}</blockquote>", "", 1), ("", "<pre>{}</pre>", "", 1),
+    ("<figure><img src=x>", "<figcaption>{}</figcaption>", "</figure>", 1), ("<dl>", "<dt>{}</dt>", "</dl>", 3), ("<div>", "<p>{}</p>", "</div>", 4),
+    ("", "<div>{}</div>", "", 1), ("<table><tr>", "<td>{}</td>", "</tr></table>", 4), ("<section>", "<p>{}</p>", "</section>", 4),
+)
+
 #: Elements around the main text; ``{}`` is a sentence or two of other text.
 AROUND = (
     "<header><p>{}</p></header>", "<header><h1>{}</h1><p>{}</p></header>", '<header class="site-header"><h2>{}</h2></header>', '<div class="header top">{}</div>',
@@ -58,17 +69,12 @@ def labelled_pages(texts: list[str], seed: int = 1) -> list[tuple[str, set[str]]
         def fill(layout: str) -> str:
             return layout.format(*(other() for _ in range(layout.count("{}"))))
 
-        body = f"<h1>{html.escape(title)}</h1>"
-        for k, block in enumerate(blocks):
-            style = draw.random()
-            if style < 0.05 and k:
-                body += f"<h2>{html.escape(block)}</h2>"
-            elif style < 0.1:
-                body += f"<ul><li>{html.escape(block)}</li></ul>"
-            elif style < 0.13:
-                body += f"<blockquote>{html.escape(block)}</blockquote>"
-            else:
-                body += f"<p>{html.escape(block)}</p>"
+        body, k = f"<h1>{html.escape(title)}</h1>", 0
+        while k < len(blocks):
+            opening, layout, closing, most = draw.choice(RARE_BLOCKS) if draw.random() < 0.35 else COMMON_BLOCK
+            taken = blocks[k:k + draw.randint(1, most)]
+            body += opening + "".join(layout.format(html.escape(block)) for block in taken) + closing
+            k += len(taken)
         inside = "".join(fill(draw.choice(AROUND[4:] + AFTER)) for _ in range(draw.random() < 0.4))
         before = "".join(fill(draw.choice(AROUND)) for _ in range(draw.randint(0, 3)))
         after = "".join(fill(draw.choice(AROUND + AFTER)) for _ in range(draw.randint(0, 2)))

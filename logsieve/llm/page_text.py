@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)
       | <[!?][^>]*>?
       | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
       | <(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.S | re.I | re.X,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Elements whose content is no text of the page. Without an end tag, the first ones take in the rest of the page.
+_SKIPPED = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in "script style title textarea iframe noscript template select svg".split()}
+_TO_THE_END = frozenset("script style title textarea iframe".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -61,16 +63,23 @@ def parse(page: str) -> list[Node]:
     """The nodes of a page in page order, each after its parent; markup, scripts and styles are left out."""
     nodes = [Node("#page", 0)]
     open_blocks, links, run = [0], 0, None
+    # Where the open blocks of each tag lie in ``open_blocks``, and those that shield the ones around them.
+    places: dict[str, list[int]] = defaultdict(list)
+    shields: list[int] = []
+    unended: set[str] = set()
     at = 0
 
-    def close(names: tuple[str, ...]) -> None:
-        for depth in range(len(open_blocks) - 1, 0, -1):
-            tag = nodes[open_blocks[depth]].tag
-            if tag in names:
-                del open_blocks[depth:]
-                return
+    def close(depth: int) -> None:
+        while len(open_blocks) > depth:
+            tag = nodes[open_blocks.pop()].tag
+            places[tag].pop()
             if tag in _KEEPS_IN:
-                return
+                shields.pop()
+
+    def close_any(names: tuple[str, ...]) -> None:
+        depth = max((places[name][-1] for name in names if places[name]), default=0)
+        if depth > (shields[-1] if shields else 0):
+            close(depth)
 
     def add(text: str) -> None:
         nonlocal run
@@ -83,14 +92,25 @@ def parse(page: str) -> list[Node]:
         nodes[run].text.append(text)
         nodes[run].linked += len(text) if links else 0
 
-    for found in _TAG.finditer(page):
+    while found := _TAG.search(page, at):
         if found.start() > at:
             add(page[at:found.start()])
         at = found.end()
-        name = found[3] or found[6]
+        name = found[2] or found[5]
         if name is None:
             continue
-        tag, ends = name.lower(), bool(found[2] or found[5])
+        tag, ends, about = name.lower(), bool(found[1] or found[4]), found[3] or found[6] or ""
+        if tag in _SKIPPED:
+            if ends or tag == "svg" and about.endswith("/"):
+                continue
+            end = None if tag in unended else _SKIPPED[tag].search(page, at)
+            if end:
+                at = end.end()
+            elif tag in _TO_THE_END:
+                at = len(page)
+            else:
+                unended.add(tag)
+            continue
         if tag in _INLINE:
             if tag == "a":
                 links = 0 if ends else 1
@@ -99,16 +119,17 @@ def parse(page: str) -> list[Node]:
             continue
         run = None
         if ends:
-            for depth in range(len(open_blocks) - 1, 0, -1):
-                if nodes[open_blocks[depth]].tag == tag:
-                    del open_blocks[depth:]
-                    break
+            if places[tag]:
+                close(places[tag][-1])
             continue
-        close(("p",))
-        close(_CLOSES.get(tag, ()))
-        names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(found[4] or found[7] or "")))).lower()
+        close_any(("p",))
+        close_any(_CLOSES.get(tag, ()))
+        names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(about)))).lower()
         nodes.append(Node(tag, open_blocks[-1], names))
         if tag not in _VOID:
+            places[tag].append(len(open_blocks))
+            if tag in _KEEPS_IN:
+                shields.append(len(open_blocks))
             open_blocks.append(len(nodes) - 1)
             links = 0
     if at < len(page):
@@ -117,14 +138,17 @@ def parse(page: str) -> list[Node]:
 
 
 @lru_cache(maxsize=10_000)
-def _features(tag: str, names: str, links: int) -> tuple[str, ...]:
-    parts = dict.fromkeys(re.findall(r"[a-z]{2,}", names))
-    return (f"tag {tag}", *(f"name {part}" for part in parts), *((f"links {links}",) if tag == "#text" else ()))
+def _parts(names: str) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(re.findall(r"[a-z]{2,}", names)))
 
 
-def _observed(node: Node) -> tuple[str, ...]:
+def _observed(node: Node, parent: Node) -> list[tuple[str, str, str]]:
+    """What is seen of a node, each as its kind, its value, and the parent's tag where the value depends on that."""
     length = sum(map(len, node.text))
-    return _features(node.tag, node.names, 0 if not node.linked else 1 if 2 * node.linked < length else 2)
+    seen = [("tag", node.tag, parent.tag), *(("name", part, "") for part in _parts(node.names))]
+    if node.tag == "#text":
+        seen.append(("links", "none" if not node.linked else "some" if 2 * node.linked < length else "most", parent.tag))
+    return seen
 
 
 def _either(a: float, b: float) -> float:
@@ -135,20 +159,39 @@ def _either(a: float, b: float) -> float:
 
 @dataclass(frozen=True)
 class PageModel:
-    """Log-probabilities: of a child's state by its parent's tag and state, and of a feature by the node's state."""
+    """Log-probabilities of a child's state by its parent's tag and state, and counts of what was seen by the node's state.
+
+    ``counts`` are by kind, value and parent's tag; an empty value stands for any, and an empty tag too.
+    """
 
     child: dict[str, tuple[tuple[float, float], tuple[float, float]]]
-    feature: dict[str, tuple[float, float]]
+    counts: dict[tuple[str, str, str], tuple[int, int]]
+    _known: dict[tuple[str, str, str], tuple[float, float]] = field(default_factory=dict)
+
+    def evidence(self, node: Node, parent: Node) -> tuple[float, float]:
+        """Log-probability of what is seen of a node, if it is not main text and if it is."""
+        seen = [self._known.get(o) or self._learn(o) for o in _observed(node, parent)]
+        return sum(s[0] for s in seen), sum(s[1] for s in seen)
+
+    def _learn(self, observed: tuple[str, str, str]) -> tuple[float, float]:
+        kind, value, parent = observed
+        found = []
+        for state in (0, 1):
+            of = lambda *key: self.counts.get(key, (0, 0))[state]
+            usual = (of(kind, value, "") + 0.1) / (of(kind, "", "") + 1)
+            found.append(log((of(*observed) + 2 * usual) / (of(kind, "", parent) + 2)) if parent else log(usual))
+        if (kind, value, "") not in self.counts:
+            found = [0.0, 0.0]  # never seen in training, so it tells nothing
+        if len(self._known) < 100_000:
+            self._known[observed] = tuple(found)
+        return tuple(found)
 
     def _moves(self, parent: Node) -> tuple[tuple[float, float], tuple[float, float]]:
         return self.child.get(parent.tag) or self.child["*"]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Each node's probability of being main text, by messages from the leaves to the root and back."""
-        own = []
-        for node in nodes:
-            seen = [self.feature.get(f, (0.0, 0.0)) for f in _observed(node)]
-            own.append([sum(s[0] for s in seen), sum(s[1] for s in seen)])
+        own = [list(self.evidence(node, nodes[node.parent])) for node in nodes]
         up: list[tuple[float, float]] = [(0.0, 0.0)] * len(nodes)
         for k in range(len(nodes) - 1, 0, -1):
             no, yes = own[k]
@@ -182,8 +225,7 @@ def fit(pages: Iterable[tuple[str, set[str]]]) -> PageModel:
     are the elements in it that hold any.
     """
     moves: dict[str, Counter] = defaultdict(Counter)
-    features: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    states = [0, 0]
+    counts: dict[tuple[str, str, str], list[int]] = defaultdict(lambda: [0, 0])
     for page, blocks in pages:
         nodes = parse(page)
         held = [int(n.tag == "#text" and n.words() in blocks) for n in nodes]
@@ -201,16 +243,16 @@ def fit(pages: Iterable[tuple[str, set[str]]]) -> PageModel:
             parent = nodes[nodes[k].parent]
             for tag in (parent.tag, "*"):
                 moves[tag][int(main[nodes[k].parent]), state] += 1
-            states[state] += 1
-            for feature in _observed(nodes[k]):
-                features[feature][state] += 1
+            for kind, value, above in _observed(nodes[k], parent):
+                for key in {(kind, value, above), (kind, "", above), (kind, value, ""), (kind, "", "")}:
+                    counts[key][state] += 1
+            counts["name", "", ""][state] += not _parts(nodes[k].names)
     usual = {(s, t): (moves["*"][s, t] + 1) / (moves["*"][s, 0] + moves["*"][s, 1] + 2) for s in (0, 1) for t in (0, 1)}
     child = {
         tag: tuple(tuple(log((n[s, t] + usual[s, t]) / (n[s, 0] + n[s, 1] + 1)) for t in (0, 1)) for s in (0, 1))
         for tag, n in moves.items()
     }
-    seen = {f: tuple(log((n[s] + 0.1) / (states[s] + 1)) for s in (0, 1)) for f, n in features.items()}
-    return PageModel(child, seen)
+    return PageModel(child, {key: tuple(n) for key, n in counts.items()})
 
 
 def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:

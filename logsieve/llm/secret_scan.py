@@ -1,7 +1,8 @@
 """Secret scans: find strings that may be credentials, and drop the false alarms with a random forest.
 
 Every long run of token characters that mixes letters and digits is a
-candidate. Checksums, identifiers and long names look the same to a pattern, so
+candidate, and so is every value that is assigned to a credential's name, however
+short. Checksums, placeholders, identifiers and long names look the same to a pattern, so
 a forest trained on labelled findings decides by the candidate's length and
 character transitions, how much of it is dictionary words, its path and the
 words around it.
@@ -14,13 +15,21 @@ import re
 from collections.abc import Iterator
 from random import Random
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-.]{16,}={0,2}")
+#: A value given to a name such as ``db_password`` or ``apiKey``, by ``=``, ``:`` or ``=>``; after a mere space it must hold a digit.
+_ASSIGNED = re.compile(
+    r"""(?:passw(?:or)?d|passphrase|pwd|secret|bearer|token|credentials?|api_?-?key|access_?-?key|private_?-?key)[\w\-]{0,40}["']?
+        (?:[ \t]{0,8}(?:=>|[=:])[ \t]{0,8}|[ ](?=[^\s\d]{0,64}\d))
+        (?:"([^"\s]{6,})|'([^'\s]{6,})|([^\s"'<>(){}\[\],;][^\s"'<>,;]{5,}))""",
+    re.I | re.X,
+)
 _AROUND = 60
 _WORD = re.compile(r"[a-z]+")
 
@@ -63,7 +72,7 @@ def _kind(char: str) -> str:
 
 def features(candidate: str, before: str, after: str, path: str | None, dictionary: frozenset[str]) -> list[float]:
     """What the forest sees of a candidate: numbers from it, the text before and after, and the document's path."""
-    kinds = "".join(map(_kind, candidate[:500]))
+    kinds = "".join(map(_kind, candidate))
     pairs = max(len(kinds) - 1, 1)
     near, last = _WORD.findall(before.lower())[-4:], _WORD.findall(before.lower())[-1:]
     near += _WORD.findall(after.lower())[:2]
@@ -72,13 +81,13 @@ def features(candidate: str, before: str, after: str, path: str | None, dictiona
         float(len(candidate)),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / pairs,
         sum({a, b} == {"a", "A"} for a, b in zip(kinds, kinds[1:])) / pairs,
-        sum(a == b for a, b in zip(candidate, candidate[1:501])) / pairs,
+        sum(a == b for a, b in zip(candidate, candidate[1:])) / pairs,
         kinds.count("9") / len(kinds),
         kinds.count("A") / len(kinds),
         kinds.count("-") / len(kinds),
         float(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", candidate) is not None),
-        len(set(candidate[:500])) / len(kinds),
-        _coverage(candidate[:500], dictionary),
+        len(set(candidate)) / len(kinds),
+        _coverage(candidate, dictionary),
         float(len(places & HARMLESS_PATHS)),
         float(sum(w in SECRET_WORDS for w in near)),
         float(sum(w in HARMLESS_WORDS for w in near)),
@@ -88,11 +97,24 @@ def features(candidate: str, before: str, after: str, path: str | None, dictiona
 
 
 def candidates(text: str | None) -> Iterator[tuple[int, str]]:
-    """Start and value of each run of 16 or more token characters with both a letter and a digit."""
-    for found in _CANDIDATE.finditer(text or ""):
-        value = found[0].rstrip(".")
-        if len(value) >= 16 and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-            yield found.start(), value
+    """Start and value of each candidate, in the order of the text.
+
+    Candidates are runs of 16 or more token characters with both a letter and a
+    digit, and values of six characters or more that a credential's name is given.
+    Where the two overlap, the assigned value counts.
+    """
+    assigned = [(m.start(m.lastindex), m[m.lastindex].rstrip(".")) for m in _ASSIGNED.finditer(text or "")]
+    runs = ((m.start(), m[0].rstrip(".")) for m in _CANDIDATE.finditer(text or ""))
+    k = 0
+    for start, value in runs:
+        if len(value) < 16 or not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
+            continue
+        while k < len(assigned) and assigned[k][0] + len(assigned[k][1]) <= start:
+            yield assigned[k]
+            k += 1
+        if k == len(assigned) or start + len(value) <= assigned[k][0]:
+            yield start, value
+    yield from assigned[k:]
 
 
 def invented_findings(count: int, seed: int = 1) -> list[tuple[str, str, str, str, float]]:
@@ -115,7 +137,7 @@ def invented_findings(count: int, seed: int = 1) -> list[tuple[str, str, str, st
             value = draw.choice((
                 text(hexa, draw.choice((32, 40, 64))), text(mixed, draw.randint(20, 64)), text(mixed + "+/", 40),
                 "AKIA" + text(mixed[:26] + "0123456789", 16), "ghp_" + text(mixed, 36), "sk_live_" + text(mixed, 24),
-                text(hexa.upper(), 40),
+                text(hexa.upper(), 40), text(mixed + "!@#$%^&*?", draw.randint(8, 20)), draw.choice(names).title() + text("0123456789", 2) + draw.choice("!?#$") + text(mixed, 4),
             ))
             word = draw.choice(("token", "secret", "password", "api_key", "API_KEY", "TOKEN", "auth_token", "client_secret", "private_key"))
             before = word + draw.choice((' = "', "=", ": ", ' = \'', '": "'))
@@ -129,6 +151,9 @@ def invented_findings(count: int, seed: int = 1) -> list[tuple[str, str, str, st
                 ("".join(w.title() for w in draw.sample(names, 3)) + str(draw.randint(1, 99)), draw.choice(("class ", "call ", "the "))),
                 ("/".join(draw.sample(names, 3)) + f"/{draw.randint(1, 9999)}.html", draw.choice(("see ", "href=\"", "path: "))),
                 ("_".join(draw.sample(names, 3)) + f"_{draw.randint(1, 99)}", draw.choice(("set ", "key = ", "in "))),
+                (draw.choice(("required", "undefined", "********", "<hidden>", "changeme", "xxxxxxxx", "${TOKEN}", "optional", "process.env.TOKEN")),
+                 draw.choice(("password: ", "token = ", "secret: "))),
+                (".".join(draw.sample(names, 2)) + "()", draw.choice(("password = ", "token = "))),
                 ("your-" + draw.choice(("token", "secret")) + "-here-" + "1234567890", "api_key = "),
                 (f"{draw.randint(1, 31)}-{draw.choice(names)}-2026-{text('0123456789', 8)}", "file "),
                 (f"{draw.choice(names)}.{text('0123456789', 2)}.mail{draw.randint(1, 9)}.example.com", "from "),
@@ -152,25 +177,26 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, dictio
     ``start`` and ``n_chars`` (code points) locate it; ``digest`` tells equal
     values apart without showing them; ``probability`` and ``is_secret`` are the
     forest's. ``source`` serves as the path and may be NULL. Texts that are NULL
-    or hold no candidate give no row.
+    or hold no candidate give no row. ``doc_id`` is passed on as it is, NULL too;
+    repeated rows give repeated findings, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionary)
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, n_chars long, value string, f array<double>"
+    types = [to_arrow_type(docs.schema["doc_id"].dataType), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())]
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
                 (doc, start, len(value), value, features(
                     value, text[max(0, start - _AROUND):start], text[start + len(value):start + len(value) + _AROUND], path, shared.value
                 ))
-                for doc, path, text in zip(batch["doc_id"], batch["source"], batch["text"])
+                for doc, path, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "source", "text")))
                 for start, value in candidates(text)
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "n_chars", "value", "f"])
+            made = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays(made, names=["doc_id", "start", "n_chars", "value", "f"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "source", "text").mapInPandas(
-        scan, f"doc_id {kind}, start long, n_chars long, value string, f array<double>"
-    )
+    found = docs.select("doc_id", "source", "text").mapInArrow(scan, columns)
     scored = model.transform(found.withColumn("features", array_to_vector("f")))
     return scored.select(
         "doc_id", "start", "n_chars", F.sha2("value", 256).alias("digest"),
