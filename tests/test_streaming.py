@@ -6,7 +6,7 @@ import os
 
 from fixtures import FLAT, write
 from logsieve.functions.schemas import FLAT_RECORD_SCHEMA, FLAT_RECORD_TIMED_SCHEMA
-from logsieve.streaming import jobs
+from logsieve.streaming import alerts, jobs
 
 
 def batch(i, n=3):
@@ -121,3 +121,45 @@ def test_windowed_counts_and_sessions_are_exact_without_late_rows(spark, tmp_dir
     assert ("pod-1", 4) in sessions and ("pod-1", 3) in sessions
     for r in s.collect():
         assert r["session_start"] <= r["last_event_ts"] < r["session_end"]
+
+
+def record(minute, **columns):
+    at = f"2026-11-02T{minute // 60:02d}:{minute % 60:02d}:00.000000Z"
+    return {"log_id": f"r{minute}", "level": "ERROR", "message": "m", "ingested_at": at, "k8s_pod_name": "p"} | columns
+
+
+def test_burst_alerts_come_once_each_across_restarts(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, name) for name in ("in", "out", "ck"))
+    batches = [
+        ([0, 1, 2], set()),
+        ([3, 4, 9], {(0, "start", 4, 5)}),
+        ([14, 40, 41], {(0, "end", 14, 7)}),
+        ([42, 43, 44, 45], {(40, "start", 44, 5)}),
+        ([], set()),
+    ]
+    expected = set()
+    for k, (minutes, alerts_then) in enumerate(batches):
+        arrive(src, k, [record(m) for m in minutes] or [record(50, level="Info", k8s_pod_name=None)])
+        expected |= alerts_then
+        found = alerts.streaming_burst_alerts(spark, src, out, ck, FLAT_RECORD_TIMED_SCHEMA).collect()
+        minute = lambda at: at.hour * 60 + at.minute
+        rows = [(minute(r.burst_start), r.alert, minute(r.alert_at), r.log_count) for r in found]
+        assert sorted(rows) == sorted(expected)
+    arrive(src, 9, [record(51, level="Info", k8s_pod_name="other")])
+    found = alerts.streaming_burst_alerts(spark, src, out, ck, FLAT_RECORD_TIMED_SCHEMA)
+    assert found.count() == len(expected) + 1 and found.filter("alert = 'end' AND log_count = 6").count() == 1
+
+
+def test_requests_are_paired_with_later_errors_of_their_trace(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, name) for name in ("in", "out", "ck"))
+    request = lambda minute, trace: record(minute, level="Info", http_status_code=200, trace_id=trace)
+    files = [
+        [request(0, "a"), request(1, "b"), record(0, trace_id="a")], [record(5, trace_id="a"), record(6, trace_id="a")],
+        [record(100, trace_id="b"), request(100, "c")], [record(130, trace_id=None)], [record(131, trace_id="x")],
+    ]
+    for k, rows in enumerate(files):
+        arrive(src, k, rows)
+        found = alerts.streaming_trace_completion(spark, src, out, ck, FLAT_RECORD_TIMED_SCHEMA, within="1 hour")
+    assert sorted((r.trace_id, r.request_log_id, r.error_log_id or "") for r in found.collect()) == [
+        ("a", "r0", "r5"), ("a", "r0", "r6"), ("b", "r1", ""),
+    ]
