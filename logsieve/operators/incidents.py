@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import parse_event_time
-from logsieve.functions.rules import DEFAULT_RULES, TriageRules
+from logsieve.functions.rules import DEFAULT_RULES, TriageRules, ascii_lower
+from logsieve.operators.quality import dedupe_log_records
 from logsieve.operators.routing import route_critical
 from logsieve.operators.reports import tier_count_columns
 from logsieve.operators.components import connected_components
@@ -49,6 +52,36 @@ def failure_propagation(df: DataFrame, rules: TriageRules = DEFAULT_RULES, time_
     )
 
 
+def routing_rule_quality(df: DataFrame, labels: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
+    """How well each keyword, level list and tier finds the records that on-call staff judged to be incidents.
+
+    Every record counts once, in its latest version and with its latest
+    judgment (of several at one instant, an incident wins); records without a
+    judgment don't count. Returned: one row per rule: rule, matched_count,
+    incident_count, precision, recall; the last two are NULL when nothing
+    matches or there is no incident.
+    """
+    judged = labels.groupBy("log_id").agg(F.max(F.struct("labeled_at", "is_incident")).alias("last"))
+    rows = dedupe_log_records(df).join(judged.select("log_id", (F.col("last.is_incident") == 1).alias("__incident")), "log_id")
+    lowered = ascii_lower(F.col(rules.message_column).cast("string"))
+    tiers = rules.tier_predicates(rules.keyword_flag())
+    matches = {keyword: lowered.contains(keyword) for keyword in rules.keywords} | {"critical_level": rules.is_critical_level()}
+    matches |= {f"{name}_tier": tier for name, tier in tiers.items()}
+    matches["no_tier"] = ~reduce(lambda a, b: a | b, [F.coalesce(tier, F.lit(False)) for tier in tiers.values()])
+    counts = rows.agg(
+        F.count_if("__incident").alias("all"),
+        *[F.count_if(match).alias(f"m{k}") for k, match in enumerate(matches.values())],
+        *[F.count_if(match & F.col("__incident")).alias(f"i{k}") for k, match in enumerate(matches.values())],
+    )
+    ratio = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    return counts.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(rule).alias("rule"), F.col(f"m{k}").alias("matched_count"), F.col(f"i{k}").alias("incident_count"),
+            ratio(f"i{k}", f"m{k}").alias("precision"), ratio(f"i{k}", "all").alias("recall"),
+        ) for k, rule in enumerate(matches)
+    ])))
+
+
 def trace_incident_groups(
     df: DataFrame,
     rules: TriageRules = DEFAULT_RULES,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.columns import message_template, status_class
+from logsieve.functions.columns import message_template, status_class, utc_day
 from logsieve.functions.rules import DEFAULT_RULES, TriageRules
+from logsieve.operators.routing import route_critical
 
 CAUSED_BY_LINE = r"(?md)^Caused by: (.*)$"
 CAUSED_BY_START = r"(?md)^Caused by: "
@@ -98,3 +99,26 @@ def approx_message_length_quantiles(
         F.col("q")[1].cast("double").alias("p90"),
         F.col("q")[2].cast("double").alias("p99"),
     )
+
+
+def new_failure_types(df: DataFrame, rules: TriageRules = DEFAULT_RULES, ts_column: str = "ingested_at") -> DataFrame:
+    """Failure messages of a kind that was never logged on an earlier UTC day.
+
+    A kind is the template of a critical-tier message's first line, so traces
+    that differ further down are alike. Returned: failure_type, day (its first),
+    log_count and service_count on that day, first_log_id (the earliest row's).
+    The first day of all is left out, since everything is new then.
+    """
+    failing = route_critical(df, rules).filter(F.col("message").isNotNull() & F.col(ts_column).isNotNull())
+    kinds = failing.select(
+        message_template(F.substring_index("message", "\n", 1)).alias("failure_type"), utc_day(F.col(ts_column)).alias("day"), "service",
+        F.struct(F.col(ts_column), F.col("log_id")).alias("row"),
+    )
+    daily = kinds.groupBy("failure_type", "day").agg(
+        F.count(F.lit(1)).alias("log_count"), F.countDistinct("service").alias("service_count"), F.min("row").alias("first")
+    )
+    first_days = daily.groupBy("failure_type").agg(F.min(F.struct("day", "log_count", "service_count", "first.log_id")).alias("new"))
+    start = kinds.agg(F.min("day").alias("start"))  # one row
+    return first_days.join(F.broadcast(start), F.col("new.day") > F.col("start")).select(
+        "failure_type", "new.day", "new.log_count", "new.service_count", F.col("new.log_id").alias("first_log_id")
+    )

@@ -25,7 +25,7 @@ from logsieve.operators import (
     text,
     timeline,
 )
-from logsieve.plans import convert
+from logsieve.plans import convert, exporters
 from logsieve.plans.workspace import run_folder
 from logsieve.sources import readers
 from logsieve.sources.readers import join_path, read_named_table, scan_table
@@ -257,6 +257,10 @@ def last_good_log_before_failure(spark: SparkSession, tables_dir: str) -> DataFr
     return timeline.last_good_log_before_failure(_logs(spark, tables_dir))
 
 
+def new_failure_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.new_failure_types(_logs(spark, tables_dir))
+
+
 def hourly_pod_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores one sketch of pods and traces per hour; returns the estimates of every 24 hours, made from those alone."""
     out = join_path(run_folder(spark, "hourly-sketches"), "hourly_sketches")
@@ -264,6 +268,19 @@ def hourly_pod_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.distinct_in_ranges(scan_table(spark, out), {"k8s_pod_name": "approx_pods", "trace_id": "approx_traces"})
 
 
+# -- several exporters --------------------------------------------------------------
+
+def triage_all_exporters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat, envelope and older exporters' records triaged into one set of tables; returns its all_logs."""
+    out = run_folder(spark, "all-exporters")
+    exporters.triage_exporters([
+        exporters.textual_rows(_logs(spark, tables_dir), "flat"), exporters.textual_rows(_pages(spark, tables_dir), "envelope"),
+        exporters.syslog_rows(read_named_table(spark, tables_dir, "legacy_records"), "legacy"),
+    ], out)
+    stored = readers.scan_tier(spark, out)
+    return stored.select("exporter", "log_id", "level", "message", "event_ts", "k8s_pod_name", "host", DEFAULT_RULES.flag_column)
+
+
 # -- traces, incidents and models ---------------------------------------------
 
 def trace_error_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,6 +291,10 @@ def failure_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.failure_propagation(_logs(spark, tables_dir))
 
 
+def routing_rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.routing_rule_quality(_logs(spark, tables_dir), read_named_table(spark, tables_dir, TRIAGE_LABELS))
+
+
 def trace_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.trace_incident_groups(_logs(spark, tables_dir))
 
