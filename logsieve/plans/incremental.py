@@ -1,9 +1,10 @@
-"""Incremental triage: append source files one by one, resumable after a stop.
+"""Incremental triage: append source files as batches of their own, resumable after a stop.
 
 Each file is a batch with its own processing instant. In every table a batch
 has a folder of its own, named after the file, and a batch that was not
 finished is written again over that folder: whatever a stop left behind is
-replaced, and no row is lost or appended twice. An empty marker per finished
+replaced, and no row is lost or appended twice. Many files go through one set of
+jobs, so the number of jobs doesn't grow with every file. An empty marker per finished
 batch, under ``_finished`` in the output folder, tells a restart what to skip.
 
 Also here: an upsert of new records into ``all_logs`` keyed by ``log_id``.
@@ -15,14 +16,13 @@ import datetime as dt
 import hashlib
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsieve.functions.rules import ALL_LOGS_TABLE, DEFAULT_RULES, TIER_NAMES, TIER_TABLES, TriageRules
-from logsieve.operators.enrich import enrich, run_instant
+from logsieve.operators.enrich import PROCESSED_AT, PROCESSING_DATE, enrich, run_instant
 from logsieve.operators.flatten import flatten_logs
 from logsieve.operators.quality import dedupe_log_records
 from logsieve.operators.reports import audit_tables, routing_gap_report
@@ -95,6 +95,52 @@ def append_batch(
     _mark_finished(spark, output_base, batch)
 
 
+def _file_key(file: str) -> str:
+    """A file's path without its scheme, which Spark and Hadoop write in several ways."""
+    return re.sub("^[A-Za-z0-9+.-]+:/*", "/", file)
+
+
+def append_files(
+    spark: SparkSession,
+    files: dict[str, str],
+    output_base: str,
+    schema: StructType | str,
+    instants: list[dt.datetime],
+    *,
+    rules: TriageRules = DEFAULT_RULES,
+    table_format: str = "parquet",
+    writer: Writer = write_table,
+) -> None:
+    """Append JSON files, given with their batch names, to the four tables, each stamped with its own instant.
+
+    All files are read, flagged and routed together; only their rows' folders
+    differ. The batches are marked finished once all tables have them.
+    """
+    from_file = F.regexp_replace(F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))), "^[A-Za-z0-9+.-]+:/*", "/")
+    by_file = F.create_map(*[
+        part for (file, batch), instant in zip(files.items(), instants)
+        for part in (F.lit(_file_key(file)), F.struct(F.lit(batch).alias("batch"), F.lit(instant).cast("timestamp").alias("at"), F.lit(instant.date()).alias("day")))
+    ])
+    rows = flatten_logs(scan_json(spark, list(files), schema)).withColumn("__of", by_file[from_file])
+    enriched = enrich(rows, instants[0], rules).withColumns({PROCESSED_AT: F.col("__of.at"), PROCESSING_DATE: F.col("__of.day"), BATCH_COLUMN: F.col("__of.batch")})
+    enriched = enriched.drop("__of")
+    how = {"options": {"partitionOverwriteMode": "dynamic"}, "partition_by": BATCH_COLUMN}
+    table = join_path(output_base, ALL_LOGS_TABLE)
+    writer(enriched, table, "overwrite", table_format, **how)
+
+    # Files without rows leave no folder.
+    folders = [folder for batch in files.values() if path_exists(spark, folder := join_path(table, f"{BATCH_COLUMN}={batch}"))]
+    if folders:
+        reader = spark.read.schema(enriched.schema).format(table_format_name(spark, table_format)).option("basePath", table)
+        stored = reader.load(folders)
+        counts, predicates = routing_gap_report(stored, rules).first(), rules.tier_predicates()
+        for name, tier in zip(TIER_TABLES, TIER_NAMES):
+            if counts[f"{tier}_count"]:
+                writer(stored.filter(predicates[tier]), join_path(output_base, name), "overwrite", table_format, **how)
+    for batch in files.values():
+        _mark_finished(spark, output_base, batch)
+
+
 def _batch_name(file: str) -> str:
     """A folder name for a source file: its own name, made safe, and a digest of its whole path."""
     return f"{re.sub('[^A-Za-z0-9.-]', '_', file.rsplit('/', 1)[-1])}-{hashlib.sha256(file.encode()).hexdigest()[:12]}"
@@ -110,16 +156,17 @@ def incremental_triage(
     recursive: bool = False,
     table_format: str = "parquet",
     writer: Writer = write_table,
-    clock=None,
-    at_a_time: int = 4,
+    clock=run_instant,
+    files_per_job: int = 64,
 ) -> DataFrame:
     """Append every unfinished file of ``source`` in path order; returns the audit of the four tables.
 
-    Batches share no folder, so ``at_a_time`` of them are written together. If
-    one fails, those already begun are finished and the rest left to a restart.
-    Without ``schema``, one is inferred over all the new files. New columns are
-    added to the tables; a column whose type differs from the stored one is
-    refused before anything is written.
+    ``files_per_job`` files are appended together; a stop loses at most the
+    work on those, and a restart goes on with them. Every file is a batch with
+    an instant of its own, taken from ``clock`` in path order. Without
+    ``schema``, one is inferred over all the new files. New columns are added to
+    the tables; a column whose type differs from the stored one is refused
+    before anything is written.
     """
     done = finished_batches(spark, output_base)
     files = [(file, name) for file in list_files(spark, source, recursive) if (name := _batch_name(file)) not in done]
@@ -127,16 +174,11 @@ def incremental_triage(
         schema = schema or scan_json(spark, [file for file, _ in files]).schema
         flat = enrich(flatten_logs(scan_json(spark, files[0][0], schema)), run_instant(None), rules)
         check_appendable(spark, output_base, flat.schema, table_format)
-
-    def append(file: str, name: str) -> None:
-        append_batch(
-            flatten_logs(scan_json(spark, [file], schema)), output_base, name,
-            rules=rules, table_format=table_format, writer=writer, instant=clock() if clock else None,
+    for start in range(0, len(files), files_per_job):
+        together = dict(files[start:start + files_per_job])
+        append_files(
+            spark, together, output_base, schema, [clock() for _ in together], rules=rules, table_format=table_format, writer=writer
         )
-
-    with ThreadPoolExecutor(at_a_time) as pool:
-        for _ in pool.map(lambda batch: append(*batch), files):
-            pass
     return audit_tables(spark, output_base, table_format=table_format)
 
 

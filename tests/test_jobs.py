@@ -188,23 +188,23 @@ def test_save_modes(spark, tmp_dir):
     assert got == [("written", 1), ("written", 2), ("skipped", 2), ("error", 2), ("error", 2)]
 
 
-@pytest.mark.parametrize("stop_at", range(1, 7))
-def test_incremental_resume_appends_each_file_once(spark, tmp_dir, stop_at):
+@pytest.mark.parametrize("stop_at, files_per_job", [*((call, 1) for call in range(1, 7)), (1, 9), (3, 9)])
+def test_incremental_resume_appends_each_file_once(spark, tmp_dir, stop_at, files_per_job):
     src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
     for i in (1, 2):
-        write(src, f"hour-{i:03d}.json", [dict(r, log_id=f"{r['log_id']}-{i}") for r in FLAT])
+        write(src, f"hour {i:03d}+é%20.json", [dict(r, log_id=f"{r['log_id']}-{i}") for r in FLAT])
     calls = {"n": 0}
 
-    def stopping(df, path, mode="append", table_format="parquet"):
+    def stopping(df, path, mode="append", table_format="parquet", **how):
         calls["n"] += 1
         if calls["n"] == stop_at:
             raise RuntimeError("made-up stop")
-        return sinks.write_table(df, path, mode, table_format)
+        return sinks.write_table(df, path, mode, table_format, **how)
 
     with contextlib.suppress(RuntimeError):
-        incremental.incremental_triage(spark, src, out, writer=stopping)
+        incremental.incremental_triage(spark, src, out, writer=stopping, files_per_job=files_per_job)
     # A file that sorts before the others arrives after the stop.
-    write(src, "hour-000.json", [dict(r, log_id=f"{r['log_id']}-0") for r in FLAT])
+    write(src, "hour 000.json", [dict(r, log_id=f"{r['log_id']}-0") for r in FLAT])
     got = audit(incremental.incremental_triage(spark, src, out))
     assert got["all_logs"] == ("ok", 6) and got["critical_logs"] == ("ok", 3)
     assert audit(incremental.incremental_triage(spark, src, out)) == got
