@@ -15,18 +15,25 @@ over the document and verified by edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import chain, count
 from math import ceil, log
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.plans.workspace import run_folder
+from logsieve.sources.readers import join_path
+
 HIT = "array<struct<item_id: bigint, start: int, n_words: int, edits: int>>"
 FEWEST_WORDS = 5
+#: Characters of benchmark items that are searched for together; their index takes about 80 times as many bytes.
+BLOCK_CHARS = 2_000_000
 _SAMPLES = 5
 _STEPS = 15
 _BATCH_WORDS = 200_000
@@ -231,17 +238,38 @@ class PassageIndex:
         return [sorted(r) for r in results]
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> list[PassageIndex]:
-    """Indexes over the whole benchmark, each over about ``block_chars`` characters at most."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str | None]]]:
+    """The items of the whole benchmark in blocks of about ``block_chars`` characters; none for a benchmark without text."""
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     blocks = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1)))
-    return [PassageIndex([tuple(r) for r in items.filter(part == k).collect()]) for k in range(blocks)]
+    return ([tuple(r) for r in items.filter(part == k).collect()] for k in range(blocks))
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, block_chars: int, search: Callable[[DataFrame, Column], DataFrame], narrowing: bool) -> list[DataFrame]:
+    """``search(docs, passages)`` for each block of the benchmark; if ``narrowing``, each takes the result before it as its ``docs``.
 
+    Results of all blocks but the last are written at once, after which the
+    block's index is released, so that memory holds one index however many there are.
+    """
+    spark, found, folder = docs.sparkSession, [], None
+    blocks = _blocks(benchmark, block_chars)
+    block = next(blocks, None)
+    while block is not None:
+        shared, following = spark.sparkContext.broadcast(PassageIndex(block)), next(blocks, None)
+        result = search(docs, _passages(shared))
+        if following is not None:
+            folder = folder or run_folder(spark, "decontamination")
+            path = join_path(folder, f"block-{len(found)}")
+            result.write.parquet(path)
+            shared.destroy()
+            result = spark.read.schema(result.schema).parquet(path)
+        found.append(result)
+        docs, block = (result if narrowing else docs), following
+    return found
 
-def _passages(docs: DataFrame, index: PassageIndex) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
+def _passages(shared: Broadcast) -> Column:
     @F.pandas_udf(HIT)
     def of(texts: pd.Series) -> pd.Series:
         names = ("item_id", "start", "n_words", "edits")
@@ -250,27 +278,22 @@ def _passages(docs: DataFrame, index: PassageIndex) -> Column:
     return of("text")
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = 20_000_000) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per passage of ``docs`` that holds an item of ``benchmark`` (``item_id``, ``text``).
 
     At most a fifth of the item's words may be edited; case and white space
     don't count. Returned: ``doc_id``, ``item_id``, ``start`` (the passage's
     first word in the document), ``n_words`` and ``edits``. Items of fewer than
-    five words say too little and match nothing; equal items are each reported. A benchmark too large
-    for one task's memory is searched for in blocks.
+    five words say too little and match nothing; equal items are each reported.
+    NULL texts hold nothing, and repeated rows give repeated passages. A large
+    benchmark is searched for in blocks, one after the other.
     """
-    hits = [
-        docs.select("doc_id", F.explode(_passages(docs, index)).alias("hit")).select("doc_id", "hit.*")
-        for index in _blocks(benchmark, block_chars)
-    ]
-    found = docs.select("doc_id", F.explode(F.lit(None).cast(HIT)).alias("hit")).select("doc_id", "hit.*") if not hits else hits[0]
-    for more in hits[1:]:
-        found = found.union(more)
-    return found
+    hits = lambda rows, passages: rows.select("doc_id", F.explode(passages).alias("hit")).select("doc_id", "hit.*")
+    found = _searched(docs, benchmark, block_chars, hits, narrowing=False)
+    return reduce(DataFrame.union, found) if found else hits(docs, F.lit(None).cast(HIT))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = 20_000_000) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; see ``find_passages``."""
-    for index in _blocks(benchmark, block_chars):
-        docs = docs.filter(F.size(_passages(docs, index)) == 0)
-    return docs
+    found = _searched(docs, benchmark, block_chars, lambda rows, passages: rows.filter(F.size(passages) == 0), narrowing=True)
+    return found[-1] if found else docs

@@ -156,25 +156,36 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's) and ``taken``, repeats counted."""
+    """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` and ``slots``.
+
+    ``taken`` counts repeats; ``slots`` are those in which the mix begins the
+    document, ascending, one for each time it is taken.
+    """
     spark = mix.rows.sparkSession
     sources = [(k, s.size, s.target) for k, s in enumerate(mix.sources)]
     known = F.broadcast(spark.createDataFrame(sources, "source int, source_size long, target double"))
-    taken = mix.segments.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = mix.segments.groupBy("row").agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.when(F.col("start") == 0, F.col("slot")))).alias("slots")
+    )
     return mix.rows.join(taken, "row", "left").join(known, "source").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slots"
     )
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them: left out, once, or up to ``most`` times.
+    """The rows of ``docs`` as often as the mix takes them, in the order of its slots: left out, once, or up to ``most`` times.
 
+    Written as files, every stretch of the result has about the wanted shares.
     A document that the end of its source's target cuts is taken if at least
     half of its words are. Rows that share a ``doc_id`` count as one document,
-    and rows without one are taken once.
+    and rows without one are taken once, before all others.
     """
     taken = words_taken(mix_sources(docs, weights, most)).filter(F.col("doc_id").isNotNull())
-    times = taken.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("__times"))
+    times = taken.groupBy("doc_id").agg(
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("__times"), F.min("slots").alias("__slots")
+    )
     whole = docs.select("doc_id", F.struct("*").alias("doc")).join(times, "doc_id", "left")
     copies = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("__times", F.lit(0)))
-    return whole.filter(copies > 0).select("doc", F.explode(F.sequence(F.lit(1), copies))).select("doc.*")
+    placed = whole.filter(copies > 0).select("doc", "__slots", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    slot = F.coalesce(F.get("__slots", F.col("copy")), F.lit(-1)).alias("slot")
+    return placed.select("doc", slot).repartitionByRange("slot").sortWithinPartitions("slot").select("doc.*")

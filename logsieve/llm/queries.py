@@ -82,8 +82,9 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words a mix with sources weighted 1, 2, 3, repeating, takes of every document."""
-    return mixing.words_taken(mixing.mix_sources(_table(spark, tables, "documents"), weights=(1, 2, 3), most=3.0))
+    """How many words a mix with sources weighted 1, 2, 3, repeating, takes of every document, and in which slot first."""
+    taken = mixing.words_taken(mixing.mix_sources(_table(spark, tables, "documents"), weights=(1, 2, 3), most=3.0))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot"))
 
 
 def page_articles(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Common suffixes of two labels under which anyone can register a domain; pass a full list for production crawls.
+LONG_SUFFIXES = tuple(
+    "ac.uk co.uk gov.uk org.uk com.au net.au org.au co.nz co.jp ne.jp or.jp co.kr co.in co.id co.il co.za com.ar com.br com.cn "
+    "com.hk com.mx com.sg com.tr com.tw com.ua blogspot.com github.io".split()
+)
+
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -30,14 +36,18 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, 2)
 
 
-def domain_of(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def domain_of(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
+    """The registered domain of a host: its longest suffix and the label before that.
+
+    Suffixes are the last label of any host, and ``suffixes`` of several labels.
+    """
+    known = "|".join(suffix.replace(".", r"\.") for suffix in sorted(suffixes))
+    return F.regexp_extract(host, rf"(?s)(?:^|\.)((?:[^.]*\.)?(?:{known}|[^.]*))$" if known else r"(?s)(?:^|\.)((?:[^.]*\.)?[^.]*)$", 1)
 
 
-def suffix_of(host: Column) -> Column:
-    """The last label of a host."""
-    return F.substring_index(host, ".", -1)
+def suffix_of(domain: Column) -> Column:
+    """The suffix of a registered domain: all but its first label."""
+    return F.regexp_replace(domain, r"(?s)^[^.]*\.", "")
 
 
 def longest_rule(rules: Sequence[str], host: Column, path: Column) -> Column:
@@ -76,17 +86,18 @@ def _prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(1000.0, max(1.0, 1 / max(alike, 1e-6) - 1))
 
 
-def host_reputation(pages: DataFrame, bound: float = 1.645) -> DataFrame:
+def host_reputation(pages: DataFrame, bound: float = 1.645, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """Posterior share of good pages for every ``host`` of ``pages`` (``host``, ``good``: 1, 0 or NULL if unlabelled).
 
     Returned: ``host``, ``n`` labelled pages, ``share`` and the bounds ``low``
     and ``high``, ``bound`` posterior standard deviations away. A host without
     labelled pages has its domain's share. Without any label all shares are
-    one half, with wide bounds. Rows with a NULL host are left out.
+    one half, with wide bounds. Rows with a NULL host are left out. For
+    ``suffixes`` see ``domain_of``.
     """
     hosts = pages.filter(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")
-    ).withColumn("domain", domain_of(F.col("host"))).checkpoint()
+    ).withColumn("domain", domain_of(F.col("host"), suffixes)).checkpoint()
     overall, weight = _prior(hosts)
     domains = hosts.groupBy("domain").agg(F.sum("n").alias("domain_n"), F.sum("good").alias("domain_good"))
     domains = domains.withColumn("suffix", suffix_of(F.col("domain")))
@@ -105,7 +116,7 @@ def host_reputation(pages: DataFrame, bound: float = 1.645) -> DataFrame:
     return posterior.select("*", (F.col("share") - spread).alias("low"), (F.col("share") + spread).alias("high"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], least_share: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], least_share: float = 0.5, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """A verdict, ``allow`` or ``block``, for the ``url`` of every row of ``pages``.
 
     ``pages`` has ``page_id``, ``url`` and ``good``: 1 or 0 for labelled pages,
@@ -113,12 +124,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], least_share: float = 0.5
     the longest fitting rule decides. Elsewhere a host is blocked if the upper
     bound of its posterior share of good pages is under ``least_share``. A NULL
     or malformed url has an empty host and path; such urls are judged together.
-    Returned: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``share``.
+    Repeated rows stay repeated, and other columns are ignored. Returned:
+    ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``share``.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "good")
     ruled = parts.withColumn("rule", longest_rule(list(rules), F.col("host"), F.col("path")))
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     by_host = F.when(F.col("high") < least_share, "block").otherwise("allow")
-    return ruled.join(host_reputation(parts), "host").select(
+    return ruled.join(host_reputation(parts, suffixes=suffixes), "host").select(
         "page_id", "host", "path", "rule", F.coalesce(by_rule, by_host).alias("verdict"), "share"
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,7 +187,7 @@ def test_mix_reaches_its_targets(spark, docs):
         taken[r.source_size, r.target] += r.taken
     assert all(abs(n - target) <= 1 for (_, target), n in taken.items())
     again = mixing.words_taken(mixing.mix_sources(docs.repartition(3), block_words=64)).collect()
-    assert Counter(map(tuple, again)) == Counter(map(tuple, rows))
+    assert Counter(map(repr, again)) == Counter(map(repr, rows))
     assert mixing.words_taken(mixing.mix_sources(docs.limit(0))).count() == 0
     blank = mixing.words_taken(mixing.mix_sources(docs.filter("doc_id IN (1, 2, 3)"))).collect()
     assert [r.taken for r in blank] == [0, 0, 0]
@@ -194,6 +196,58 @@ def test_mix_reaches_its_targets(spark, docs):
     assert max(Counter(r.doc_id for r in mixed.filter("doc_id BETWEEN 20 AND 22").collect()).values()) <= 3
 
 
+def test_every_stretch_of_the_written_mix_has_the_shares(spark, tmp_dir):
+    rows = [(k, f"s{k % 3}", "word " * (20 + k % 7)) for k in range(3000)] + [(9000, None, None), (None, "s1", "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
+    mixing.mixed_documents(docs).write.parquet(f"{tmp_dir}/mix")
+    parts = sorted(Path(f"{tmp_dir}/mix").glob("*.parquet"))
+    written = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    assert written[0]["doc_id"] is None
+    for start in range(1, len(written) - 900, 450):  # 900 documents fill about 40 slots, in which a source has one or two too many at most
+        words = Counter()
+        for row in written[start:start + 900]:
+            words[row["source"]] += len(row["text"].split())
+        shares = [words[f"s{k}"] / sum(words.values()) for k in range(3)]
+        assert shares == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.05)
+
+
+def test_slots_replay_the_schedule(spark):
+    """The n-th slot of a source takes the n-th block of its shuffled words, as a plain walk over the slots does."""
+    docs = spark.createDataFrame([(k, f"s{k % 2}", "word " * (5 + k % 4)) for k in range(80)], "doc_id long, source string, text string")
+    mix = mixing.mix_sources(docs, block_words=16)
+    taken = sorted((r.slot, r.row.source, r.row.piece, r.row.nth, r.start, r.n_words) for r in mix.segments.collect())
+    order = {k: sorted((r.row.piece, r.row.nth, r.size) for r in mix.rows.collect() if r.source == k) for k in (0, 1)}
+    golden, shares = (5 ** 0.5 - 1) / 2, [s.target for s in mix.sources]
+    walked = defaultdict(list)
+    for slot in range(max(t[0] for t in taken) + 1):
+        walked[int(slot * golden % 1 * sum(shares) >= shares[0])].append(slot)
+    for source, rows in order.items():
+        stream = [(piece, nth, at) for _ in range(3) for piece, nth, size in rows for at in range(size)][:round(shares[source])]
+        block = -(-len(stream) // len(walked[source]))
+        expected = [(slot, *stream[n * block + k]) for n, slot in enumerate(walked[source]) for k in range(len(stream[n * block:(n + 1) * block]))]
+        assert sorted((slot, piece, nth, start + k) for slot, s, piece, nth, start, n in taken if s == source for k in range(n)) == sorted(expected)
+
+
+def test_benchmark_blocks_find_the_same(spark):
+    draw = random.Random(8)
+    items = [(k, _words(draw, 12)) for k in range(9)]
+    docs = spark.createDataFrame([(k, f"{_words(draw, 20)} {text} {_words(draw, 9)}", "x") for k, text in items] + [(99, None, "x")], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame([*items, (None, None)], "item_id long, text string")
+    for block_chars in (10**6, 200):
+        found = decontaminate.find_passages(docs, benchmark, block_chars).collect()
+        assert {(r.doc_id, r.item_id, r.start, r.edits) for r in found} == {(k, k, 20, 0) for k, _ in items}
+        assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, block_chars).collect()] == [99]
+
+
+def test_registered_domains(spark):
+    cases = {
+        "a.b.example.co.uk": ("example.co.uk", "co.uk"), "example.com": ("example.com", "com"), "x.y.com": ("y.com", "com"), "co.uk": ("co.uk", "uk"),
+        "localhost": ("localhost", "localhost"), "": ("", ""), "a..b": (".b", "b"), "notco.uk": ("notco.uk", "uk"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in cases], "host string").withColumn("domain", url_reputation.domain_of(F.col("host")))
+    assert {r.host: (r.domain, r.suffix) for r in hosts.withColumn("suffix", url_reputation.suffix_of(F.col("domain"))).collect()} == cases
+
+
 def test_rules_and_parts_of_addresses(spark):
     cases = [
         ("https://WWW.Example.net/en/1?q=/x#y", "www.example.net", "/en/1", "example.net/en/"),
