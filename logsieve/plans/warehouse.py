@@ -19,6 +19,7 @@ from logsieve.operators import (
     flatten,
     incidents,
     models,
+    precursors,
     quality,
     reports,
     routing,
@@ -257,6 +258,10 @@ def last_good_log_before_failure(spark: SparkSession, tables_dir: str) -> DataFr
     return timeline.last_good_log_before_failure(_logs(spark, tables_dir))
 
 
+def templates_before_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return precursors.templates_before_incidents(_logs(spark, tables_dir))
+
+
 def new_failure_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.new_failure_types(_logs(spark, tables_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.columns import message_template
 from logsieve.functions.rules import DEFAULT_RULES
-from logsieve.operators import incidents, models, text, timeline
+from logsieve.operators import incidents, models, precursors, text, timeline
 from logsieve.plans import warehouse
 
 
@@ -273,3 +274,27 @@ def test_processing_metadata_is_one_instant_for_every_row(spark, sf001, logs):
     assert stamps[0]["processing_date"] == dt.date(2026, 11, 10)
     assert out.count() == logs.count()
     assert warehouse.add_processing_metadata(spark, sf001).select("processed_at").distinct().count() == 1
+
+
+def test_sequences_before_incidents_match_brute_force(spark):
+    """Made-up messages of three pods, with a burst of errors in each of many hours."""
+    draw, rows = random.Random(6), []
+    for pod in "pqr":
+        for hour in range(30):
+            start = hour * 3600 * 2
+            rows += [(pod, start + 3000 + k, "ERROR", "boom") for k in range(5)]
+            for _ in range(draw.randrange(7)):
+                rows += [(pod, start + 3000 - draw.choice((1, 600, 601, 1799, 1800, 1801, 2500)), "Info", draw.choice(("a", "b 1", "b 2", "c", None)))]
+    logs = spark.createDataFrame(rows, "k8s_pod_name string, s long, level string, message string").withColumn("ingested_at", F.timestamp_seconds("s"))
+    expected = {"incident": defaultdict(int), "control": defaultdict(int)}
+    for pod in "pqr":
+        said = sorted((s, re.sub("[0-9]", "<n>", m)) for p, s, level, m in rows if p == pod and level == "Info" and m is not None)
+        for hour in range(30):
+            for side, back in (("incident", 0), ("control", 24 * 3600)):
+                end = hour * 3600 * 2 + 3000 - back
+                history = [m for s, m in said if end - 1800 <= s < end]
+                for pattern in {p for n in (1, 2, 3) for p in itertools.combinations(history, n)}:
+                    expected[side][pattern] += 1
+    found = {tuple(x for x in r[:3] if x is not None): (r.incident_count, r.control_count) for r in precursors.templates_before_incidents(logs).collect()}
+    assert found == {p: (n, expected["control"][p]) for p, n in expected["incident"].items() if n >= 90 * 0.05}
+    assert {len(p) for p in found} == {1, 2, 3}
