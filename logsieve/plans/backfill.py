@@ -59,14 +59,29 @@ def backfill_day(
     for name in ALLOWED_TABLES:
         path = join_path(output_base, name)
         rows = _with_day(scan_table(spark, join_path(work, name), table_format), ts_column).filter(F.col(DAY_COLUMN) == F.lit(day))
-        if not rows.isEmpty():
-            replaced = {"partitionOverwriteMode": "dynamic"}
-            write_table(rows, path, "overwrite", table_format, options=replaced, partition_by=DAY_COLUMN)
-        elif stored_schema(spark, path, table_format) is not None:
-            # Nothing to write means nothing to replace, so the day's own folder gets an empty file.
-            rows.drop(DAY_COLUMN).write.format(table_format_name(spark, table_format)).mode("overwrite").save(
-                join_path(path, f"{DAY_COLUMN}={day.isoformat()}")
-            )
+        replace_days(spark, rows, path, [day], table_format=table_format)
+
+
+def replace_days(
+    spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date | None], staging: str | None = None, table_format: str = "parquet"
+) -> None:
+    """Replace the given days of the table at ``path`` by ``rows``, which may leave some of them empty.
+
+    Rows that are read from the table itself are first written to ``staging``, a new folder.
+    """
+    if staging is not None:
+        write_table(rows, staging, "errorifexists", table_format)
+        rows = spark.read.schema(rows.schema).format(table_format_name(spark, table_format)).load(staging)
+    filled = {r[0] for r in rows.select(DAY_COLUMN).distinct().collect()}
+    if filled:
+        write_table(rows, path, "overwrite", table_format, options={"partitionOverwriteMode": "dynamic"}, partition_by=DAY_COLUMN)
+    if stored_schema(spark, path, table_format) is None:
+        return
+    for day in set(days) - filled:
+        # No rows means no folder to replace, so the day's own folder gets an empty file.
+        folder = f"{DAY_COLUMN}={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
+        empty = rows.limit(0).drop(DAY_COLUMN).write.format(table_format_name(spark, table_format))
+        empty.mode("overwrite").save(join_path(path, folder))
 
 
 def rows_by_day(spark: SparkSession, output_base: str, table_format: str = "parquet") -> DataFrame:

@@ -41,6 +41,10 @@ def convert_to_table(
 ) -> DataFrame:
     """Load ``source`` files of ``file_format`` into the table at ``destination``.
 
+    While the loaded rows replace the old ones, the table can't be read; if
+    that fails, the error names the folder that holds all loaded rows. Use
+    ``publish.reload_table`` where readers need the old rows until the new ones are complete.
+
     Retries up to ``max_attempts`` times with the same arguments. ``prepare``
     may adjust the frame per attempt number (from 1) before it is written.
     Returns the written table, read back.
@@ -48,15 +52,25 @@ def convert_to_table(
     if overlaps(spark, source, destination):
         raise ValueError(f"destination {destination} overlaps source {source}")
     last: Exception | None = None
+    folders: list[str] = []
     for attempt in range(1, max_attempts + 1):
         try:
             df = scan_files(spark, source, file_format, schema, options=options)
             if prepare is not None:
                 df = prepare(df, attempt)
             loaded = f"{destination.rstrip('/')}.loading-{uuid.uuid4().hex[:12]}"
-            write_table(df, loaded, "overwrite", table_format)
-            write_table(scan_table(spark, loaded, table_format), destination, "overwrite", table_format)
-            delete_path(spark, loaded)
+            folders.append(loaded)
+            try:
+                write_table(df, loaded, "overwrite", table_format)
+            except Exception:
+                delete_path(spark, folders.pop())
+                raise
+            try:
+                write_table(scan_table(spark, loaded, table_format), destination, "overwrite", table_format)
+            except Exception as exc:
+                raise RuntimeError(f"replacing {destination} failed; all loaded rows are in {loaded}") from exc
+            for folder in folders:
+                delete_path(spark, folder)
             return scan_table(spark, destination, table_format)
         except Exception as exc:  # retried below; the last failure is re-raised
             last = exc

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fixtures import FLAT, write
 from logsieve.operators import quality
-from logsieve.plans import backfill, evolving, publish
+from logsieve.plans import backfill, erasure, evolving, publish
 from logsieve.sources import readers
 
 T0 = dt.datetime(2026, 11, 9, 6, 0, tzinfo=dt.timezone.utc)
@@ -123,6 +123,25 @@ def test_a_backfill_replaces_one_day_only(spark, tmp_dir):
     assert {(r.table_name, r.day.day): r.row_count for r in backfill.rows_by_day(spark, out).collect()}["sample_logs", 4] == 1
 
 
+def test_erasure_removes_only_rows_that_name_a_person(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    said = {  # made-up user numbers
+        "a": ("user 12345678 failed", 3), "b": ("usuario 12345678: ok", 3), "c": ("id 123456789", 3), "d": (None, 3), "e": ("user 12345678", 4), "f": ("12345679", 5),
+        "g": ("user 12345678", None),
+    }
+    write(src, "f.json", [
+        {"log_id": k, "level": "Info", "message": m, "time": "", "k8s.pod.name": "p", "ingested_at": f"2026-11-0{day}T10:00:00Z" if day else "?"}
+        for k, (m, day) in said.items()
+    ])
+    backfill.triage_by_day(spark, src, out, instant=T0)
+    numbers = spark.createDataFrame([("12345678",), ("12345678",), ("99999999",)], "number string")
+    for erased in (4, 0):
+        report = {r.table_name: (r.row_count, r.erased_count) for r in erasure.erase_people(spark, out, numbers).collect()}
+        assert report["all_logs"] == (3, erased)
+        assert ids(readers.scan_tier(spark, out)) == ["c", "d", "f"]
+        assert ids(readers.scan_tier(spark, out, "sample_logs")) == ["c", "f"]
+
+
 def test_reconciliation_counts_copies(spark):
     draw = random.Random(5)
     some = lambda n: [(draw.choice("fg"), draw.choice(("x", "X", "", None)), draw.choice(("x", None)), draw.choice((1, None))) for _ in range(n)]
