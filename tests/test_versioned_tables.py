@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fixtures import FLAT, write
 from logsieve.operators import quality
-from logsieve.plans import backfill, erasure, evolving, publish
+from logsieve.plans import backfill, erasure, evolving, incremental, publish, upkeep
 from logsieve.sources import readers
 
 T0 = dt.datetime(2026, 11, 9, 6, 0, tzinfo=dt.timezone.utc)
@@ -153,3 +153,39 @@ def test_reconciliation_counts_copies(spark):
     assert {tuple(r) for r in found.collect()} == {
         (f, total(out, f), total(kept, f), total(out - kept, f), total(kept - out, f)) for f in "fgh"
     }
+
+
+def test_upkeep_keeps_the_last_days_in_few_files(spark, tmp_dir):
+    appended, later, kept = (os.path.join(tmp_dir, name) for name in ("appended", "later", "kept"))
+    days = ["2026-11-01T23:59:59.999999Z", "2026-11-02T00:00:00Z", "2026-11-03T12:00:00Z", "2026-11-04T00:00:00Z", None, "no time"]
+    for k, day in enumerate(days):
+        rows = [r | {"log_id": f"{k}-{n}", "ingested_at": day} for n, r in enumerate([*FLAT, FLAT[0]])]
+        write(os.path.join(tmp_dir, "exports"), f"{k}.json", rows)
+    incremental.incremental_triage(spark, os.path.join(tmp_dir, "exports"), appended)
+    before = {name: readers.scan_tier(spark, appended, name) for name in readers.ALLOWED_TABLES}
+    report = {r.table_name: r for r in upkeep.expire_and_compact(spark, appended, kept, days=3).collect()}
+    after = publish.read_together(spark, kept)
+    plain = lambda rows: Counter(map(repr, rows.select(sorted(rows.columns)).collect()))
+    for name, rows in before.items():
+        assert plain(after[name]) == plain(rows.filter(F.col("ingested_at").isin(days[1:4])))
+        assert report[name].row_count == after[name].count() > 0
+        assert report[name].files_after == 1 < report[name].files_before == len(rows.inputFiles())
+    assert report["all_logs"].oldest_ingested_at == dt.datetime(2026, 11, 2)
+
+    again = upkeep.expire_and_compact(spark, publish.published_path(spark, kept), kept, days=3)
+    assert {r.table_name: r.row_count for r in again.collect()} == {name: r.row_count for name, r in report.items()}
+    write(os.path.join(tmp_dir, "new"), "n.json", [FLAT[0] | {"log_id": "n", "ingested_at": "2026-11-05T01:00:00Z"}])
+    incremental.incremental_triage(spark, os.path.join(tmp_dir, "new"), later)
+    upkeep.expire_and_compact(spark, [publish.published_path(spark, kept), later], kept, days=3)
+    assert {i.split("-")[0] for i in ids(publish.read_together(spark, kept)["all_logs"])} == {"2", "3", "n"}
+
+
+def test_upkeep_of_tables_without_times_or_rows(spark, tmp_dir):
+    spark.createDataFrame([("a", None)], "log_id string, ingested_at string").write.parquet(f"{tmp_dir}/t/all_logs")
+    spark.createDataFrame([], "log_id string, ingested_at timestamp").write.parquet(f"{tmp_dir}/t/critical_logs")
+    found = upkeep.expire_and_compact(spark, f"{tmp_dir}/t", f"{tmp_dir}/kept", days=1).collect()
+    assert [(r.table_name, r.row_count, r.newest_ingested_at, r.files_after) for r in found] == [("all_logs", 1, None, 1), ("critical_logs", 0, None, 1)]
+    with pytest.raises(ValueError):
+        upkeep.expire_and_compact(spark, f"{tmp_dir}/t", f"{tmp_dir}/kept", days=0)
+    with pytest.raises(FileNotFoundError):
+        upkeep.expire_and_compact(spark, f"{tmp_dir}/none", f"{tmp_dir}/kept", days=1)
