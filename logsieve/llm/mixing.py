@@ -6,6 +6,11 @@ falls, so every stretch of the mix already has about the wanted proportions.
 Each source's documents are shuffled and laid end to end, again and again as
 far as its target reaches, and cut into blocks of equal length, one for each
 of the source's slots: its n-th slot takes its n-th block.
+
+The golden ratio is taken as the ratio of two neighbouring Fibonacci numbers, of
+which the larger is the number of points. Each point is then met exactly once,
+and the slot of a point follows by multiplication, so that nothing has to be
+looked up and sources may be as many as documents.
 """
 
 from __future__ import annotations
@@ -14,80 +19,102 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.words import word_count
 
-MAX_SOURCES = 10_000
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio's fraction times 2^64
 _PIECES = 4096
+_STRETCH = 1 << 16
+#: Up to so many sources, their table (some 50 bytes each) is sent to every task instead of being shuffled.
+_FEW_SOURCES = 100_000
 
 
-@dataclass(frozen=True)
-class Source:
-    """A source, the words it has and the words the mix should take from it."""
+def _with_sum_before(rows: DataFrame, name: str, amount: Column, order: Column) -> DataFrame:
+    """``rows`` with the sum of ``amount`` over all rows before each, in the order of ``piece`` and then ``order``.
 
-    name: str | None
-    size: int
-    weight: float
-    target: float
+    Only the sum of each piece, which is a range of rows that one task holds, is gathered.
+    """
+    sums = dict(rows.groupBy("piece").agg(F.sum(amount)).collect())
+    before, passed = [], 0
+    for piece in sorted(sums):
+        before.append((piece, passed))
+        passed += sums[piece]
+    ahead = F.broadcast(rows.sparkSession.createDataFrame(before, "piece int, ahead long"))
+    upto = F.sum(amount).over(Window.partitionBy("piece").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn(name, upto - amount).join(ahead, "piece").withColumn(name, F.col(name) + F.col("ahead")).drop("ahead")
 
 
-def source_targets(sizes: dict[str | None, int], weights: Sequence[float], most: float = 3.0) -> list[Source]:
+def source_targets(sizes: DataFrame, weights: Sequence[float], most: float = 3.0) -> DataFrame:
     """Share the words of all sources by weight, each source getting at most ``most`` times its own.
 
-    Sources in ascending order, NULL last, weigh ``weights``, repeated. What a
-    source can't take is shared by weight among the rest until none is above its limit.
+    ``sizes`` has one row per source: ``name`` and ``size``. Sources in ascending
+    order, NULL last, are numbered from 0 (``source``) and weigh ``weights``,
+    repeated. What a source can't take is shared by weight among the rest until
+    none is above its limit. Added are ``source``, ``target`` and ``piece``, a
+    range of neighbouring sources.
     """
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {name: float(weights[k % len(weights)]) for k, name in enumerate(names)}
-    left, still, target = float(sum(sizes.values())), set(names), {}
-    while still:
-        level = left / sum(weight[s] for s in still)
-        full = {s for s in still if weight[s] * level > most * sizes[s]}
-        target |= {s: most * sizes[s] if s in full else weight[s] * level for s in full or still}
-        left -= sum(target[s] for s in full)
-        still = still - full if full else set()
-    return [Source(name, sizes[name], weight[name], target[name]) for name in names]
-
-
-def slot_schedule(spark: SparkSession, shares: Sequence[float], slots: int) -> DataFrame:
-    """``slot`` 0 to ``slots`` - 1 with the ``source`` (an index into ``shares``) and the slot's ``rank`` in its source.
-
-    Ranks are numbered within stretches of slots and by the stretches' counts,
-    so no task holds all slots of a source. A source that no point falls to
-    gets one more slot at the end.
+    by_name = F.col("name").asc_nulls_last()
+    ranged = sizes.repartitionByRange(by_name).select("name", "size", F.spark_partition_id().alias("piece")).checkpoint()
+    numbered = _with_sum_before(ranged, "source", F.lit(1).cast("long"), by_name).checkpoint()
+    turn = (F.col("source") % len(weights)).cast("int")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), turn)
+    level, full = 0.0, -1
+    while True:  # each step raises the level to what the sources that are not full yet can share
+        above = weight * F.lit(level) > F.col("size") * F.lit(float(most))
+        counts = numbered.groupBy(turn.alias("turn")).agg(
+            F.count_if(above).alias("full"), F.count_if(~above).alias("open"),
+            F.sum(F.when(above, F.col("size")).otherwise(0)).alias("taken"), F.sum("size").alias("size"),
+        ).orderBy("turn").collect()
+        now = sum(r["full"] for r in counts)
+        share = sum(r["open"] * float(weights[r["turn"]]) for r in counts)
+        if now == full or not share:
+            break
+        level, full = (sum(r["size"] for r in counts) - most * sum(r["taken"] for r in counts)) / share, now
+    return numbered.withColumn("target", F.least(weight * F.lit(level), F.col("size") * F.lit(float(most))))
+
+
+def golden_points(slots: int) -> tuple[int, int]:
+    """The least Fibonacci number that is at least ``slots``, and the one before it."""
+    before, points = 1, 2
+    while points < slots:
+        before, points = points, before + points
+    return points, before
+
+
+def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
+    """``slot``, ``source`` and the slot's ``rank`` in its source, for sources that share ``slots`` slots.
+
+    ``sources`` has ``source``, ``n_slots`` and ``first``, the number of slots
+    of all sources before it. Slot ``i`` belongs to the source that holds point
+    ``i`` times ``before`` modulo ``points`` (see ``golden_points``). Points past
+    the last source leave their slots out, so slots have gaps. Ranks are
+    numbered within stretches of slots and by the stretches' counts, so no task
+    holds all slots of a source.
     """
-    ends = np.cumsum(np.asarray(shares, dtype=float)) / max(sum(shares), 1e-300)
-
-    @F.pandas_udf("int")
-    def source_at(slot: pd.Series) -> pd.Series:
-        point = (slot.to_numpy().astype(np.uint64) * _GOLDEN).astype(np.float64) / 2.0**64
-        return pd.Series(np.minimum(np.searchsorted(ends, point, side="right"), len(ends) - 1), dtype="int32")
-
-    dealt = spark.range(slots).select(
-        F.col("id").alias("slot"), source_at("id").alias("source"), F.shiftright("id", 16).alias("stretch")
-    )
-    counts = dealt.groupBy("source", "stretch").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    before = F.sum("n").over(Window.partitionBy("source").orderBy("stretch")) - F.col("n")
+    points, before = golden_points(slots)
+    chunks = sources.filter(F.col("n_slots") > 0).select(
+        "source", "first", "n_slots", F.explode(F.sequence(F.lit(0), F.expr(f"(n_slots - 1) DIV {_STRETCH}"))).alias("chunk")
+    ).repartition("source", "chunk")
+    begin = F.col("chunk") * _STRETCH
+    end = F.least(F.col("n_slots"), begin + _STRETCH) - 1
+    point = chunks.select("source", F.explode(F.sequence(F.col("first") + begin, F.col("first") + end)).alias("point"))
+    product = F.col("point").cast("decimal(19,0)") * F.lit(pow(before, -1, points)).cast("decimal(18,0)")
+    dealt = point.select("source", (product % F.lit(points).cast("decimal(18,0)")).cast("long").alias("slot"))
+    dealt = dealt.withColumn("stretch", F.expr(f"slot DIV {_STRETCH}")).checkpoint()
+    counts = dealt.groupBy("source", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("source").orderBy("stretch")) - F.col("n")
     within = F.row_number().over(Window.partitionBy("source", "stretch").orderBy("slot")) - 1
-    ranked = dealt.withColumn("within", within).join(
-        counts.select("source", "stretch", before.alias("before")), ["source", "stretch"]
-    ).select("slot", "source", (F.col("before") + F.col("within")).alias("rank"))
-    served = {r["source"] for r in counts.select("source").distinct().collect()}
-    missing = [k for k, share in enumerate(shares) if share > 0 and k not in served]
-    extra = [(slots + k, source, 0) for k, source in enumerate(missing)]
-    return ranked.union(spark.createDataFrame(extra, ranked.schema)) if extra else ranked
+    return dealt.withColumn("within", within).join(
+        counts.select("source", "stretch", earlier.alias("earlier")), ["source", "stretch"]
+    ).select("slot", "source", (F.col("earlier") + F.col("within")).alias("rank"))
 
 
 @dataclass(frozen=True)
 class Mix:
-    """``rows``: the documents, each with a unique ``row``; ``segments``: what each slot takes of them."""
+    """``sources``: sizes and targets; ``rows``: the documents, each with a unique ``row``; ``segments``: what each slot takes of them."""
 
-    sources: list[Source]
+    sources: DataFrame
     rows: DataFrame
     segments: DataFrame
 
@@ -95,34 +122,32 @@ class Mix:
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, block_words: int = 512) -> Mix:
     """Mix ``docs`` (``doc_id``, ``source``, ``text``) to the weights; see ``source_targets``.
 
-    ``rows`` has ``doc_id``, ``size`` (words), ``source`` (an index into
-    ``sources``) and ``row``. ``segments`` has ``slot``, ``row``, ``start`` (the
-    first word taken) and ``n_words``; read in the order of slots it is the mix.
-    Over all slots a source gives its target, to the word, and no document is
-    taken more than ``most`` times. Blocks have about ``block_words`` words.
-    Documents without words are never taken. Equal input gives an equal mix.
-    More than 10,000 sources are refused, since weights go by source.
+    ``rows`` has ``doc_id``, ``size`` (words), ``source`` (its number in
+    ``sources``), ``source_size``, ``target`` and ``row``. ``segments`` has
+    ``slot``, ``row``, ``start`` (the first word taken) and ``n_words``; read in
+    the order of slots it is the mix. Over all slots a source gives its target,
+    to the word, and no document is taken more than ``most`` times. Blocks have
+    ``block_words`` words, or fewer where sources would get under 32 slots on
+    average. Documents without words are never taken. Equal input gives an equal mix.
     """
-    spark = docs.sparkSession
     sized = docs.select(
         "doc_id", F.col("source").alias("name"), word_count(F.col("text")).alias("size"),
         F.xxhash64("doc_id", "text").alias("place"),
     ).checkpoint()
-    found = sized.groupBy("name").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sources = source_targets({r["name"]: r["size"] for r in found}, weights, most)
-    total = sum(s.size for s in sources)
-    slots = max(ceil(total / block_words), 32 * len(sources)) if total else 0
-    schedule = slot_schedule(spark, [s.target for s in sources], slots).checkpoint() if total else None
-    n_slots = {r["source"]: r["count"] for r in schedule.groupBy("source").count().collect()} if total else {}
-    plan = [
-        (k, s.name, s.size, round(s.target), max(1, ceil(round(s.target) / n_slots.get(k, 1)))) for k, s in enumerate(sources)
-    ]
-    known = F.broadcast(spark.createDataFrame(plan, "source int, name string, source_size long, reach long, block long"))
+    targets = source_targets(sized.groupBy("name").agg(F.sum("size").alias("size")), weights, most)
+    n_sources, total = targets.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    block = max(1, min(block_words, total // (32 * max(n_sources, 1))))
+    reach = F.round("target").cast("long")
+    sources = targets.withColumn("reach", reach).withColumn("n_slots", F.expr(f"(reach + {block - 1}) DIV {block}"))
+    sources = _with_sum_before(sources, "first", F.col("n_slots"), F.col("source")).drop("piece").checkpoint()
+    slots = sources.agg(F.coalesce(F.sum("n_slots"), F.lit(0))).first()[0]
+    schedule = slot_schedule(sources, slots)
+
+    known = sources.select("name", "source", F.col("size").alias("source_size"), "target", "reach")
+    known = F.broadcast(known) if n_sources <= _FEW_SOURCES else known
     piece = F.pmod("place", F.lit(_PIECES)).alias("piece")
     placed = sized.join(known, sized["name"].eqNullSafe(known["name"])).select(
-        "doc_id", "source", "size", "source_size", "reach", "block", "place", piece
+        "doc_id", "source", "size", "source_size", "target", "reach", "place", piece
     )
     order = Window.partitionBy("source", "piece").orderBy("place", "doc_id", "size")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -132,7 +157,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     pieces = placed.groupBy("source", "piece").agg(F.sum("size").alias("n"))
     ahead = F.sum("n").over(Window.partitionBy("source").orderBy("piece")) - F.col("n")
     rows = ordered.join(pieces.select("source", "piece", ahead.alias("ahead")), ["source", "piece"]).select(
-        F.struct("source", "piece", "nth").alias("row"), "doc_id", "source", "size", "source_size", "reach", "block",
+        F.struct("source", "piece", "nth").alias("row"), "doc_id", "source", "size", "source_size", "target", "reach",
         (F.col("ahead") + F.col("within")).alias("offset"),
     ).checkpoint()
 
@@ -141,18 +166,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
         F.transform(F.sequence(F.lit(0), F.lit(ceil(most) - 1)), lambda p: F.col("offset") + p * F.col("source_size")),
         lambda b: b < F.col("reach"),
     )
-    passes = rows.filter(F.col("size") > 0).select("row", "source", "size", "reach", "block", F.explode(begins).alias("begin"))
+    passes = rows.filter(F.col("size") > 0).select("row", "source", "size", "reach", F.explode(begins).alias("begin"))
     passes = passes.withColumn("end", F.least(F.col("begin") + F.col("size"), "reach"))
-    ranks = F.sequence(F.expr("begin DIV block"), F.expr("(end - 1) DIV block"))
-    pieces_taken = passes.select("row", "source", "begin", "end", "block", F.explode(ranks).alias("rank"))
-    first = F.greatest(F.col("begin"), F.col("rank") * F.col("block"))
-    last = F.least(F.col("end"), (F.col("rank") + 1) * F.col("block"))
+    ranks = F.sequence(F.expr(f"begin DIV {block}"), F.expr(f"(end - 1) DIV {block}"))
+    pieces_taken = passes.select("row", "source", "begin", "end", F.explode(ranks).alias("rank"))
+    first = F.greatest(F.col("begin"), F.col("rank") * block)
+    last = F.least(F.col("end"), (F.col("rank") + 1) * block)
     taken = pieces_taken.select("row", "source", "rank", (first - F.col("begin")).alias("start"), (last - first).alias("n_words"))
-    if schedule is None:
-        segments = taken.select(F.col("rank").alias("slot"), "row", "start", "n_words")
-    else:
-        segments = schedule.join(taken, ["source", "rank"]).select("slot", "row", "start", "n_words")
-    return Mix(sources, rows.select("row", "doc_id", "source", "size"), segments)
+    segments = schedule.join(taken, ["source", "rank"]).select("slot", "row", "start", "n_words")
+    return Mix(sources.select("source", "name", "size", "target", "n_slots", "first"), rows.drop("reach", "offset"), segments)
 
 
 def words_taken(mix: Mix) -> DataFrame:
@@ -161,13 +183,10 @@ def words_taken(mix: Mix) -> DataFrame:
     ``taken`` counts repeats; ``slots`` are those in which the mix begins the
     document, ascending, one for each time it is taken.
     """
-    spark = mix.rows.sparkSession
-    sources = [(k, s.size, s.target) for k, s in enumerate(mix.sources)]
-    known = F.broadcast(spark.createDataFrame(sources, "source int, source_size long, target double"))
     taken = mix.segments.groupBy("row").agg(
         F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.when(F.col("start") == 0, F.col("slot")))).alias("slots")
     )
-    return mix.rows.join(taken, "row", "left").join(known, "source").select(
+    return mix.rows.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slots"
     )
 

@@ -158,16 +158,38 @@ def test_shards_are_stable_and_gapless(docs):
         sharding.shard_of(F.col("doc_id"), 0)
 
 
-def test_targets_share_out_what_is_cut_off():
-    targets = {s.name: s.target for s in mixing.source_targets({"a": 1000, "b": 10, None: 500}, (1, 2, 3))}
+def test_targets_share_out_what_is_cut_off(spark):
+    sizes = lambda rows: spark.createDataFrame(rows, "name string, size long")
+    found = mixing.source_targets(sizes([("b", 10), (None, 500), ("a", 1000)]), (1, 2, 3)).collect()
+    targets = {r.name: r.target for r in found}
     assert targets["b"] == 30 and targets[None] == pytest.approx(3 * targets["a"])
     assert sum(targets.values()) == pytest.approx(1510)
-    assert mixing.source_targets({}, (1,)) == []
+    assert {r.name: r.source for r in found} == {"a": 0, "b": 1, None: 2}
+    assert mixing.source_targets(sizes([]), (1,)).count() == 0
+    assert [r.target for r in mixing.source_targets(sizes([("a", 0), ("b", 0)]), (1,)).collect()] == [0, 0]
+
+
+def test_targets_of_many_sources_match_sharing_step_by_step(spark):
+    draw = random.Random(3)
+    sizes = {f"site{k}": int(draw.paretovariate(0.5)) for k in range(20_000)}
+    weights = (1, 2.5, 3, 0.25)
+    weight = {name: weights[k % 4] for k, name in enumerate(sorted(sizes))}
+    target, still, left = {}, set(sizes), sum(sizes.values())
+    while still:
+        level = left / sum(weight[s] for s in still)
+        full = {s for s in still if weight[s] * level > 3 * sizes[s]}
+        target |= {s: 3 * sizes[s] if s in full else weight[s] * level for s in full or still}
+        left -= sum(target[s] for s in full)
+        still = still - full if full else set()
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "name string, size long").repartition(6), weights)
+    assert {r.name: r.target for r in found.collect()} == pytest.approx(target)
 
 
 def test_schedule_follows_the_shares_everywhere(spark):
-    rows = mixing.slot_schedule(spark, [1, 2, 5, 0.00001], 4000).orderBy("slot").collect()
-    assert Counter(r.source for r in rows)[3] == 1
+    counts = [500, 1000, 2500, 1]
+    sources = spark.createDataFrame([(k, n, sum(counts[:k])) for k, n in enumerate(counts)], "source long, n_slots long, first long")
+    rows = mixing.slot_schedule(sources, sum(counts)).orderBy("slot").collect()
+    assert len({r.slot for r in rows}) == 4001 and Counter(r.source for r in rows) == dict(enumerate(counts))
     for start in range(0, 4000, 400):
         part = Counter(r.source for r in rows[start:start + 400])
         assert abs(part[0] - 50) <= 4 and abs(part[2] - 250) <= 4
@@ -217,17 +239,27 @@ def test_slots_replay_the_schedule(spark):
     mix = mixing.mix_sources(docs, block_words=16)
     taken = sorted((r.slot, r.row.source, r.row.piece, r.row.nth, r.start, r.n_words) for r in mix.segments.collect())
     order = {k: sorted((r.row.piece, r.row.nth, r.size) for r in mix.rows.collect() if r.source == k) for k in (0, 1)}
-    golden, shares = (5 ** 0.5 - 1) / 2, [s.target for s in mix.sources]
+    sources = {r.source: r for r in mix.sources.collect()}
+    points, before = mixing.golden_points(sum(r.n_slots for r in sources.values()))
+    assert before / points == pytest.approx((5 ** 0.5 - 1) / 2, abs=1 / points)
     walked = defaultdict(list)
-    for slot in range(max(t[0] for t in taken) + 1):
-        walked[int(slot * golden % 1 * sum(shares) >= shares[0])].append(slot)
+    for slot in range(points):
+        for source, r in sources.items():
+            if r.first <= slot * before % points < r.first + r.n_slots:
+                walked[source].append(slot)
     for source, rows in order.items():
-        stream = [(piece, nth, at) for _ in range(3) for piece, nth, size in rows for at in range(size)][:round(shares[source])]
+        stream = [(piece, nth, at) for _ in range(3) for piece, nth, size in rows for at in range(size)][:round(sources[source].target)]
         block = -(-len(stream) // len(walked[source]))
         expected = [(slot, *stream[n * block + k]) for n, slot in enumerate(walked[source]) for k in range(len(stream[n * block:(n + 1) * block]))]
         assert sorted((slot, piece, nth, start + k) for slot, s, piece, nth, start, n in taken if s == source for k in range(n)) == sorted(expected)
 
 
+def test_every_document_may_be_a_source_of_its_own(spark):
+    docs = spark.createDataFrame([(k, f"site{k}", "word " * (k % 5)) for k in range(12_000)], "doc_id long, source string, text string")
+    rows = mixing.words_taken(mixing.mix_sources(docs)).collect()
+    assert len(rows) == 12_000 and all(abs(r.taken - r.target) <= 0.5 and r.source_size == r.size for r in rows)
+
+
 def test_benchmark_blocks_find_the_same(spark):
     draw = random.Random(8)
     items = [(k, _words(draw, 12)) for k in range(9)]
