@@ -49,9 +49,8 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; ``held_out`` marks the others."""
     docs = _table(spark, tables, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = language.fit(docs.filter(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language.predicted(model, F.col("text")).alias("p"))
-    return found.select("doc_id", "held_out", "p.*")
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language.with_language(texts, docs.filter(~held_out)).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
