@@ -11,6 +11,8 @@ A walk sees only a few words, so walks start at every word of an item and at
 every word of a document that could belong to one. Wherever the edits of a
 passage lie, walks over its intact parts meet. Where they do, the item is laid
 over the document and verified by edit distance.
+
+Items of fewer than five words allow no edit, so they are looked up as they stand.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from logsieve.plans.workspace import run_folder
 from logsieve.sources.readers import join_path
 
 HIT = "array<struct<item_id: bigint, start: int, n_words: int, edits: int>>"
+#: Fewer words allow no edit, and stand in many documents that have nothing to do with a benchmark.
 FEWEST_WORDS = 5
 #: Characters of benchmark items that are searched for together; their index takes about 80 times as many bytes.
 BLOCK_CHARS = 2_000_000
@@ -113,11 +116,14 @@ class PassageIndex:
     ``share`` is the largest part of an item's words that may be edited, and
     ``recall`` the chance aimed at of finding a passage where one walk agrees
     with the item's at 80% of the steps; an unedited passage is always found.
+    Items of fewer than ``fewest_words`` words are left out.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]], share: float = 0.2, recall: float = 0.9999, seed: int = 1):
+    def __init__(
+        self, items: list[tuple[int, str | None]], share: float = 0.2, recall: float = 0.9999, seed: int = 1, fewest_words: int = 1
+    ):
         split = [(item, (text or "").lower().split()) for item, text in items]
-        split = [(item, words) for item, words in split if len(words) >= FEWEST_WORDS]
+        split = [(item, words) for item, words in split if len(words) >= max(fewest_words, 1)]
         self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.ids = [item for item, _ in split]
         self.words = [np.array([self.numbers[w] for w in words], dtype=np.int64) for _, words in split]
@@ -127,8 +133,12 @@ class PassageIndex:
         self.repetitions = repetitions = ceil(log(1 - recall) / log(1 - _AGREE**_SAMPLES))
         draw = np.random.default_rng(seed)
         self.seed = seed
+        self.short: dict[tuple[int, ...], list[int]] = {}
         by_steps: dict[int, list[int]] = {}
         for k, words in enumerate(self.words):  # 5, 10 or 15 steps, so that texts are walked three times at most
+            if len(words) < FEWEST_WORDS:
+                self.short.setdefault(tuple(words.tolist()), []).append(k)
+                continue
             by_steps.setdefault(min(len(words), _STEPS) // _SAMPLES * _SAMPLES, []).append(k)
         self.families = []
         for steps, members in sorted(by_steps.items()):
@@ -189,6 +199,16 @@ class PassageIndex:
                 found.update(zip(text.tolist(), item[fits].tolist(), begin[fits].tolist()))
         return found
 
+    def _short_items(self, line: list[int]) -> Iterator[tuple[int, int, int]]:
+        """Start, length and item of every short item in ``line``; of an item's overlapping places the first."""
+        for length in sorted({len(words) for words in self.short}):
+            free: dict[int, int] = {}
+            for start, words in enumerate(zip(*(line[k:] for k in range(length)))):
+                for item in self.short.get(words, ()):
+                    if free.get(item, 0) <= start:
+                        free[item] = start + length
+                        yield start, length, item
+
     def find(self, texts: Iterable[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """For each text its passages: item, first word, number of words and edits.
 
@@ -235,6 +255,9 @@ class PassageIndex:
             if all(start >= b or start + length <= a for a, b in others):
                 others.append((start, start + length))
                 results[text].append((self.ids[item], start - int(begins[text]), length, edits))
+        for start, length, item in self._short_items(line):
+            text = int(np.searchsorted(begins, start, "right")) - 1
+            results[text].append((self.ids[item], start - int(begins[text]), length, 0))
         return [sorted(r) for r in results]
 
 
@@ -246,7 +269,9 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
     return ([tuple(r) for r in items.filter(part == k).collect()] for k in range(blocks))
 
 
-def _searched(docs: DataFrame, benchmark: DataFrame, block_chars: int, search: Callable[[DataFrame, Column], DataFrame], narrowing: bool) -> list[DataFrame]:
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, block_chars: int, fewest_words: int, search: Callable[[DataFrame, Column], DataFrame], narrowing: bool
+) -> list[DataFrame]:
     """``search(docs, passages)`` for each block of the benchmark; if ``narrowing``, each takes the result before it as its ``docs``.
 
     Results of all blocks but the last are written at once, after which the
@@ -256,7 +281,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, block_chars: int, search: C
     blocks = _blocks(benchmark, block_chars)
     block = next(blocks, None)
     while block is not None:
-        shared, following = spark.sparkContext.broadcast(PassageIndex(block)), next(blocks, None)
+        shared, following = spark.sparkContext.broadcast(PassageIndex(block, fewest_words=fewest_words)), next(blocks, None)
         result = search(docs, _passages(shared))
         if following is not None:
             folder = folder or run_folder(spark, "decontamination")
@@ -278,22 +303,23 @@ def _passages(shared: Broadcast) -> Column:
     return of("text")
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS, fewest_words: int = 1) -> DataFrame:
     """One row per passage of ``docs`` that holds an item of ``benchmark`` (``item_id``, ``text``).
 
     At most a fifth of the item's words may be edited; case and white space
     don't count. Returned: ``doc_id``, ``item_id``, ``start`` (the passage's
     first word in the document), ``n_words`` and ``edits``. Items of fewer than
-    five words say too little and match nothing; equal items are each reported.
+    ``fewest_words`` words are not searched for; equal items are each reported.
     NULL texts hold nothing, and repeated rows give repeated passages. A large
     benchmark is searched for in blocks, one after the other.
     """
     hits = lambda rows, passages: rows.select("doc_id", F.explode(passages).alias("hit")).select("doc_id", "hit.*")
-    found = _searched(docs, benchmark, block_chars, hits, narrowing=False)
+    found = _searched(docs, benchmark, block_chars, fewest_words, hits, narrowing=False)
     return reduce(DataFrame.union, found) if found else hits(docs, F.lit(None).cast(HIT))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; see ``find_passages``."""
-    found = _searched(docs, benchmark, block_chars, lambda rows, passages: rows.filter(F.size(passages) == 0), narrowing=True)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS, fewest_words: int = FEWEST_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of at least ``fewest_words`` words; see ``find_passages``."""
+    clean = lambda rows, passages: rows.filter(F.size(passages) == 0)
+    found = _searched(docs, benchmark, block_chars, fewest_words, clean, narrowing=True)
     return found[-1] if found else docs

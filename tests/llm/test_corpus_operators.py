@@ -271,6 +271,44 @@ def test_benchmark_blocks_find_the_same(spark):
         assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, block_chars).collect()] == [99]
 
 
+def test_short_items_are_found_as_they_stand(spark):
+    items = [(1, "Yes"), (2, "no no"), (3, "one two three four"), (4, "no no"), (5, ""), (6, None), (7, "a b c d e")]
+    texts = {10: "yes two no no no three YES", 11: "one two three  four", 12: "one two", 13: "three four", 14: None, 15: "x a b c d e", 16: "yes " * 100_000}
+    docs = spark.createDataFrame([(k, t, 0) for k, t in [*texts.items(), (13, texts[13])]], "doc_id long, text string, start int").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.n_words, r.edits) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    expected = {(10, 1, 0, 1, 0), (10, 1, 6, 1, 0), (10, 2, 2, 2, 0), (10, 4, 2, 2, 0), (11, 3, 0, 4, 0), (15, 7, 1, 5, 0)}
+    assert found == expected | {(16, 1, k, 1, 0) for k in range(100_000)}
+    kept = lambda **how: sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, **how).collect())
+    assert kept() == [10, 11, 12, 13, 13, 14, 16]
+    assert kept(fewest_words=1) == [12, 13, 13, 14]
+
+
+def test_passages_match_a_search_of_every_window():
+    """All documents' windows against all items by plain edit distance: the same documents hold the same items."""
+    draw = random.Random(11)
+    items = [(k, _words(draw, draw.choice((5, 9, 14, 25)))) for k in range(12)]
+    texts = []
+    for k in range(60):
+        passage = items[k % 12][1].split()
+        for _ in range(draw.randrange(0, len(passage) // 3 + 1)):
+            passage[draw.randrange(len(passage))] = f"new{draw.randrange(99)}"
+        texts.append(" ".join([_words(draw, draw.randrange(12)), *passage, _words(draw, draw.randrange(12))]))
+
+    def edits(item: list[str], words: list[str]) -> int:
+        row = [0] * (len(words) + 1)  # the passage may begin anywhere
+        for i, word in enumerate(item, 1):
+            row, last = [i], row
+            for j, other in enumerate(words, 1):
+                row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (word != other)))
+        return min(row)
+
+    found = decontaminate.PassageIndex(items).find(texts)
+    for text, hits in zip(texts, found):
+        near = {k: edits(item.split(), text.split()) for k, item in items}
+        assert {k: n for k, _, _, n in hits} == {k: n for k, n in near.items() if n <= len(dict(items)[k].split()) // 5}
+
+
 def test_registered_domains(spark):
     cases = {
         "a.b.example.co.uk": ("example.co.uk", "co.uk"), "example.com": ("example.com", "com"), "x.y.com": ("y.com", "com"), "co.uk": ("co.uk", "uk"),
