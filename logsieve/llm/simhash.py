@@ -134,7 +134,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     classes = prints.groupBy("fingerprint").agg(F.min("row").alias("row")).checkpoint()
     labels = connected_components(close_pairs(classes.select("fingerprint"), max_distance))
     linked = classes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    chosen = linked.groupBy(F.coalesce("label", "fingerprint")).agg(F.min("row").alias("row")).select("row.id", "row.digest")
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), digest.alias("own_digest"))
-    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_digest") == F.col("digest"))
-    return whole.join(chosen, same, "left_semi").dropDuplicates(["own_id", "own_digest"]).select("doc.*")
+    chosen = linked.groupBy(F.coalesce("label", "fingerprint")).agg(F.min("row").alias("row"))
+    whole = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    # Equal structs may hold NULLs, so one column is the key of both steps and texts are shuffled once.
+    return whole.join(chosen.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
