@@ -21,7 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import message_template
@@ -48,14 +48,22 @@ def latest_labels(labels: DataFrame) -> DataFrame:
 def heldout_split(ids: DataFrame, fraction: float = 0.2) -> DataFrame:
     """log_id and heldout: true for the ids that sort last ``fraction`` in binary order.
 
-    The ids are range-sorted across tasks and numbered with their global
-    position, so the cut is exact without gathering the ids anywhere.
+    Ids are distinct. They are dealt into ranges, and only the range that the cut
+    falls in is sorted, so the cut is exact without gathering the ids anywhere.
     """
-    ordered = ids.select("log_id").orderBy("log_id")
-    n = ordered.count()
-    cut = n - int(math.floor(n * fraction + 1e-9)) if n else 0
-    indexed = ordered.rdd.map(lambda r: r[0]).zipWithIndex().toDF(["log_id", "position"])
-    return indexed.select("log_id", (F.col("position") >= F.lit(cut)).alias("heldout"))
+    ranged = ids.select("log_id").repartitionByRange("log_id").select("log_id", F.spark_partition_id().alias("piece")).checkpoint()
+    sizes = sorted(tuple(r) for r in ranged.groupBy("piece").count().collect())
+    n = sum(size for _, size in sizes)
+    left = n - int(math.floor(n * fraction + 1e-9))
+    if left == n:
+        return ranged.select("log_id", F.lit(False).alias("heldout"))
+    for piece, size in sizes:
+        if left < size:
+            break
+        left -= size
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("log_id"))
+    first = ranged.filter(F.col("piece") == piece).withColumn("place", place).filter(F.col("place") == left + 1).first()
+    return ranged.select("log_id", (F.col("log_id") >= F.lit(first["log_id"])).alias("heldout"))
 
 
 def _category(col: Column) -> Column:
