@@ -7,7 +7,10 @@ calls ``os.path`` on them.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsieve.functions.rules import ALLOWED_TABLES
@@ -55,9 +58,29 @@ def scan_json(
     if mode:
         opts["mode"] = mode
     opts.update(options or {})
+    if schema is None and str(opts["multiLine"]).lower() == "true":
+        schema = _document_schema(spark, path, opts)
     return _reader(spark, schema, opts).json(path)
 
 
+def _document_schema(spark: SparkSession, path: str | list[str], options: dict) -> StructType | None:
+    """The schema inferred over whole documents, or None to leave it to the reader.
+
+    The reader's own inference puts up to 128 MB of files in one task, however
+    many they are, and each file costs it more the more files there are. Read as
+    text, small files are dealt over many tasks.
+    """
+    if {"encoding", "charset", "samplingratio"} & {name.lower() for name in options}:
+        return None
+    documents = _reader(spark, None, options).text(path, wholetext=True).select(F.ltrim("value", F.lit("\ufeff")))
+    strings = getattr(documents._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark._jsparkSession.read()
+    for name, value in options.items():
+        reader = reader.option(name, str(value))
+    schema = StructType.fromJson(json.loads(reader.json(strings).schema().json()))
+    return schema if schema.fields and "_corrupt_record" not in schema.fieldNames() else None
+
+
 def scan_json_lines(
     spark: SparkSession,
     path: str | list[str],

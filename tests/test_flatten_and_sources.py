@@ -134,3 +134,20 @@ def test_tier_names_outside_the_allow_list_are_refused(spark, tmp_dir):
     for name in ("ALL_LOGS", " all_logs", "logs"):
         with pytest.raises(ValueError, match="allowed tables are all_logs, critical_logs, warning_logs, sample_logs"):
             readers.scan_tier(spark, tmp_dir, name)
+
+
+def test_schema_of_many_documents_is_inferred_in_several_tasks(spark, tmp_path):
+    # Made-up exports: an array, single documents, a byte order mark, and a number that turns into text.
+    bodies = ['[{"a": 1}, {"a": 2, "b": {"c": [1.5]}}]', '{"a": null,\n "d": "x"}', '\ufeff{"e": 5}', '{"e": "five"}'] * 25
+    for k, body in enumerate(bodies):
+        (tmp_path / f"{k:03d}.json").write_text(body, encoding="utf-8")
+    context = spark.sparkContext
+    context.setJobGroup("schema", "schema of many documents")
+    try:
+        found = readers.scan_json(spark, str(tmp_path)).schema
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == spark.read.json(str(tmp_path), multiLine=True).schema
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("schema") for s in tracker.getJobInfo(job).stageIds]
+    assert min(tracker.getStageInfo(s).numTasks for s in stages) > 1
