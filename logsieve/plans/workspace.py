@@ -39,17 +39,18 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[str]:
     """Data files under ``folder`` sorted by path; names starting with '_' or '.' are skipped."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    root = fs.makeQualified(root)
     out: list[str] = []
-    it = fs.listFiles(root, recursive)
-    while it.hasNext():
-        status = it.next()
-        p = status.getPath()
-        rel = str(p.toString())[len(str(root.toString())):]
-        if any(part.startswith(("_", ".")) for part in rel.split("/") if part):
-            continue
-        out.append(p.toString())
+    folders = [root]
+    while folders:
+        # Plain statuses: asking for the blocks' places too starts a process for every local file.
+        for status in fs.listStatus(folders.pop()):
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if not status.isDirectory():
+                out.append(path.toString())
+            elif recursive:
+                folders.append(path)
     return sorted(out)
