@@ -21,7 +21,7 @@ from logsieve.sources.readers import join_path, scan_table
 from logsieve.sources.sinks import path_exists, write_table
 
 #: Stored bytes that are merged into one file.
-FILE_BYTES = 512 << 20
+FILE_BYTES = 128 << 20
 
 
 def _stored_bytes(spark: SparkSession, path: str) -> int:
