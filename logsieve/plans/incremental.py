@@ -157,12 +157,13 @@ def incremental_triage(
     table_format: str = "parquet",
     writer: Writer = write_table,
     clock=run_instant,
-    files_per_job: int = 64,
+    files_per_job: int | None = None,
 ) -> DataFrame:
     """Append every unfinished file of ``source`` in path order; returns the audit of the four tables.
 
-    ``files_per_job`` files are appended together; a stop loses at most the
-    work on those, and a restart goes on with them. Every file is a batch with
+    ``files_per_job`` files are appended together, by default a sixteenth of
+    the new ones but 64 at least; a stop loses at most the work on those, and a
+    restart goes on with them. Every file is a batch with
     an instant of its own, taken from ``clock`` in path order. Without
     ``schema``, one is inferred over all the new files. New columns are added to
     the tables; a column whose type differs from the stored one is refused
@@ -174,6 +175,7 @@ def incremental_triage(
         schema = schema or scan_json(spark, [file for file, _ in files]).schema
         flat = enrich(flatten_logs(scan_json(spark, files[0][0], schema)), run_instant(None), rules)
         check_appendable(spark, output_base, flat.schema, table_format)
+    files_per_job = files_per_job or max(64, -(-len(files) // 16))
     for start in range(0, len(files), files_per_job):
         together = dict(files[start:start + files_per_job])
         append_files(
