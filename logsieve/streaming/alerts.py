@@ -41,7 +41,7 @@ def _stretches(critical: DataFrame, gap: int, least: int) -> DataFrame:
 def continued_runs(batch: DataFrame, going_on: DataFrame, gap_seconds: int, least: int, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
     """The runs in ``going_on`` and in the rows of ``batch``, joined where they are at most ``gap_seconds`` apart.
 
-    Columns as in ``going_on``; ``clock`` is the latest instant of any row so far.
+    Columns as in ``going_on``; ``clock`` is the latest instant of any row so far. One more row has nothing but the clock.
     """
     gap = gap_seconds * _MICROS
     critical = route_critical(batch.filter("k8s_pod_name IS NOT NULL AND ingested_at IS NOT NULL"), rules)
@@ -55,7 +55,8 @@ def continued_runs(batch: DataFrame, going_on: DataFrame, gap_seconds: int, leas
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
         F.slice(F.sort_array(F.flatten(F.collect_list("early"))), 1, least).alias("early"), F.max("alerted").alias("alerted"),
     ).drop("run")
-    return clock.join(joined, how="left").select("k8s_pod_name", "first", "last", "n", "early", "alerted", "clock")
+    # The clock is sent to the runs, not the runs to the clock: they may be many.
+    return joined.crossJoin(F.broadcast(clock)).unionByName(clock, allowMissingColumns=True)
 
 
 def streaming_burst_alerts(
