@@ -178,8 +178,12 @@ def incremental_triage(
     files_per_job = files_per_job or max(64, -(-len(files) // 16))
     for start in range(0, len(files), files_per_job):
         together = dict(files[start:start + files_per_job])
+        instants: list[dt.datetime] = []
+        for _ in together:
+            # The clock may stand still between two files.
+            instants.append(max([clock(), *(last + dt.timedelta(microseconds=1) for last in instants[-1:])]))
         append_files(
-            spark, together, output_base, schema, [clock() for _ in together], rules=rules, table_format=table_format, writer=writer
+            spark, together, output_base, schema, instants, rules=rules, table_format=table_format, writer=writer
         )
     return audit_tables(spark, output_base, table_format=table_format)
 
